@@ -1,0 +1,70 @@
+"""A keyed table stored as generations of cell files.
+
+Each write of the whole table state goes to a new ``generation=N`` directory,
+partitioned by family (so a read of one family prunes the others) and sorted by
+row key within each file (so key ranges map to narrow Parquet row groups).
+A generation becomes current when Spark's commit marker ``_SUCCESS`` appears in
+it, which happens once, at the end of the job: readers therefore see either the
+old state or the new one, never a mix. Old generations stay until an operator
+removes them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from logvault.model import CELL_SCHEMA, KeyedTableSpec
+from logvault.operators.cells import CELL_COLUMNS, put_cells
+
+GENERATION = "generation="
+
+
+class KeyedStore:
+    def __init__(self, spark: SparkSession, root: str, spec: KeyedTableSpec):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.spec = spec
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def generations(self) -> list[int]:
+        """Committed generations, oldest first."""
+        path, fs = self._fs()
+        if not fs.exists(path):
+            return []
+        done = []
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(GENERATION):
+                marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+                if fs.exists(marker):
+                    done.append(int(name[len(GENERATION):]))
+        return sorted(done)
+
+    def read(self) -> DataFrame:
+        gens = self.generations()
+        if not gens:
+            return self.spark.createDataFrame([], CELL_SCHEMA)
+        path = f"{self.root}/{GENERATION}{gens[-1]:08d}"
+        schema = CELL_SCHEMA
+        return self.spark.read.schema(schema).parquet(path).select(*CELL_COLUMNS)
+
+    def replace(self, cells: DataFrame) -> int:
+        """Write ``cells`` as the next generation; returns its number."""
+        gens = self.generations()
+        number = (gens[-1] + 1) if gens else 1
+        (cells.select(*CELL_COLUMNS)
+         .repartitionByRange("row_key")
+         .sortWithinPartitions("family", "row_key", F.desc("version"))
+         .write.mode("errorifexists").partitionBy("family")
+         .parquet(f"{self.root}/{GENERATION}{number:08d}"))
+        return number
+
+    def put(self, batch: DataFrame) -> DataFrame:
+        """Upsert a batch (refused whole if it names an undeclared family)."""
+        self.replace(put_cells(self.read(), batch, self.spec))
+        return self.read()
