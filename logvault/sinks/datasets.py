@@ -33,7 +33,9 @@ def write_dataset(df: DataFrame, path: str, fmt: str, partition_by: list[str] |
     partition_by = list(partition_by or [])
     if partition_by:
         if one_file_per_partition:
-            df = df.repartition(*partition_by)
+            # An explicit count keeps one task per hash bucket (adaptive execution
+            # does not merge them), and each directory's rows stay in one task.
+            df = df.repartition(df.sparkSession.sparkContext.defaultParallelism, *partition_by)
         else:
             df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).format(fmt).option("compression", "zstd" if fmt == "parquet" else "zlib")

@@ -1,0 +1 @@
+"""Continuous ingestion of raw log files with Structured Streaming."""
