@@ -4,7 +4,7 @@ WITH inv AS (
                   AND regexp_extract(path, '/lake/(?:raw|archive)/([^/]+)/', 1) <> ''
              THEN regexp_extract(path, '/lake/(?:raw|archive)/([^/]+)/', 1)
              WHEN contains(path, '/source_team=') THEN regexp_extract(path, '/source_team=([^/]*)/', 1) END AS team,
-        NULLIF(array_to_string(list_filter(string_split(regexp_extract(path, '^(.*)/[^/]*$', 1), '/'), x -> contains(x, '=')), '/'), '')
+        NULLIF(array_to_string(list_filter(string_split(regexp_extract(path, '^(.*)/[^/]*$', 1), '/'), lambda x: contains(x, '=')), '/'), '')
             AS partition,
         length AS size_bytes, modification_time
     FROM (SELECT DISTINCT listed_at, path, length, modification_time, content FROM lake_files)
