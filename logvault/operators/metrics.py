@@ -41,6 +41,21 @@ def daily_team_metrics(enriched: DataFrame) -> DataFrame:
                  F.avg("response_time_ms").alias("avg_response_time_ms")))
 
 
+def daily_criticality_metrics(valid: DataFrame) -> DataFrame:
+    """One row per event date and application criticality: the business impact of a day.
+
+    Criticality has a handful of values, so each group is large; the aggregates are
+    partial before the shuffle and no group is gathered whole.
+    """
+    return (valid
+            .groupBy("event_date", "criticality")
+            .agg(F.count(F.lit(1)).alias("event_count"),
+                 F.count_distinct("app_id").alias("application_count"),
+                 flag_count("is_error").alias("error_count"),
+                 flag_count("sla_breached").alias("sla_breach_count"))
+            .withColumn("error_rate", F.col("error_count") / F.col("event_count")))
+
+
 def hourly_error_profile(valid: DataFrame) -> DataFrame:
     """Events and ERROR rows per UTC day, hour and application; empty hours are absent."""
     return (valid

@@ -64,6 +64,11 @@ def daily_team_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metric_ops.daily_team_metrics(valid_rows(spark, tables_dir))
 
 
+def daily_metrics_by_criticality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event date and application criticality: events, applications, errors, SLA breaches."""
+    return metric_ops.daily_criticality_metrics(valid_rows(spark, tables_dir))
+
+
 def daily_metrics_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lenient variant: metrics over every joined row; four rules split the rows."""
     enriched = enriched_rows(spark, tables_dir)
