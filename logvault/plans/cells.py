@@ -131,6 +131,10 @@ def incident_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return indexes.incident_state(table(spark, tables_dir, "incident_puts"))
 
 
+def incident_resolution_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return indexes.incident_resolution_time(table(spark, tables_dir, "incident_puts"))
+
+
 def audit_evidence_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return indexes.audit_evidence_index(table(spark, tables_dir, "audit_puts"))
 
