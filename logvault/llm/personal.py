@@ -119,7 +119,6 @@ def find_personal_data(docs: DataFrame, min_trust: float = 0.6, min_id_chars: in
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: identifiers of each kind, and where they stand."""
     docs = table(spark, tables_dir, "documents")
-    base = KINDS[:-1]
     found = find_personal_data(docs).groupBy("doc_id").agg(
         F.array_sort(F.collect_list(F.struct(F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("order"),
                                              "start", "end", "kind"))).alias("spans"))
@@ -128,7 +127,9 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     spans = F.coalesce("spans", F.array().cast("array<struct<order:long,start:long,end:long,kind:string>>"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in base]
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return (docs.select("doc_id").join(found, "doc_id", "left").withColumn("spans", spans).select(
-        "doc_id", *counts, F.sha2(joined(F.filter("spans", lambda s: s["kind"] != "id")), 256).alias("base_sha256"),
+        "doc_id", *map(number, KINDS[:-1]), F.sha2(joined(F.filter("spans", lambda s: s["kind"] != "id")), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans")))
