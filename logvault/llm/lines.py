@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logvault.llm.common import ASCII_SPACE, ascii_lower, table
+from logvault.llm.common import ASCII_SPACE, ascii_lower, saved, table
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
@@ -29,9 +29,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
              # Two hashes with different seeds make a 128-bit key.
              .select("doc_id", "text_hash", "position", F.xxhash64("line").alias("h1"),
                      F.xxhash64(F.lit(1), "line").alias("h2")))
-    shared = (lines.groupBy("h1", "h2", "doc_id").agg(F.lit(1).alias("one"))
-              .groupBy("h1", "h2").agg(F.count("doc_id").alias("docs"), F.max("doc_id").alias("keeper"))
-              .where(F.col("docs") >= min_docs).drop("docs"))
+    shared = saved(lines.groupBy("h1", "h2", "doc_id").agg(F.lit(1).alias("one"))
+                   .groupBy("h1", "h2").agg(F.count("doc_id").alias("docs"), F.max("doc_id").alias("keeper"))
+                   .where(F.col("docs") >= min_docs).drop("docs"), "lines-shared")
     dropped = (lines.join(shared, ["h1", "h2"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
                .groupBy(F.col("doc_id").alias("in_doc"), F.col("text_hash").alias("in_text"))
                .agg(F.collect_set("position").alias("dropped")))
