@@ -31,6 +31,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_side(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """``df``, a few slim columns of a saved table, marked for broadcast if it has ``max_rows`` at most."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def running_total(df: DataFrame, group: str, order: list[Column], value: Column, name: str) -> DataFrame:
     """Add column ``before``: the sum of ``value`` over the earlier rows of the same group.
 

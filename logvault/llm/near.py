@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from logvault.llm.common import ascii_lower, saved, table
+from logvault.llm.common import saved, small_side, table
 from logvault.llm.components import components
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -103,10 +103,17 @@ def _verify(percent: int):
     return run
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    a, b = (sets.select(F.col("id").alias(k), F.col("shingles").alias(f"set_{k}")) for k in "ab")
-    return saved(pairs.join(a, "a").join(b, "b").select("a", "b", "set_a", "set_b").mapInPandas(_verify(percent), "a long, b long"),
-                 "near-links")
+def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose texts are similar."""
+    pairs = saved(pairs, "near-pairs")
+
+    def sets(side: str) -> DataFrame:
+        ids = small_side(pairs.select(F.col(side).alias("id")).distinct())
+        return (texts.join(ids, "id", "left_semi").mapInPandas(_sets, "id long, shingles binary")
+                .select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")))
+
+    both = sets("a").join(small_side(pairs), "a").join(sets("b"), "b")
+    return saved(both.select("a", "b", "set_a", "set_b").mapInPandas(_verify(percent), "a long, b long"), "near-links")
 
 
 def _labelled(hits: DataFrame, links: DataFrame) -> DataFrame:
@@ -121,34 +128,34 @@ def _similar_size(a: str, b: str, percent: int):
 def link_similar(texts: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFrame]:
     """Set sizes (``id``, ``n``, ``same_as``: the smallest id with the same set) and links (``a``, ``b``) of texts.
 
-    ``texts`` has ``id``, different in each row, and ``text``. The links connect the same ids as all pairs
-    whose Jaccard similarity is at least ``percent`` would.
+    ``texts`` has ``id`` and ``text``. The links connect the same ids as all pairs whose Jaccard similarity is
+    at least ``percent`` would, apart from ids with the same set.
     """
     prefixes = saved(_prefixes(texts, percent), "near-prefixes")
     heads = prefixes.where("n > 0").groupBy("n", "set_hash").agg(F.min("id").alias("same_as"))
     sizes = saved(prefixes.select("id", "n", "set_hash").join(heads, ["n", "set_hash"], "left")
                   .select("id", "n", F.coalesce("same_as", "id").alias("same_as")), "near-sizes")
     others = sizes.where("id != same_as").select("id")
-    rows = prefixes.where("n > 0").join(others, "id", "left_anti")
     # Groups: same prefix, same size. Only their first members' prefixes are compared.
-    slim = saved(rows.select("id", "n", F.xxhash64("prefix").alias("prefix_hash")), "near-slim")
+    slim = prefixes.where("n > 0").select("id", "n", F.xxhash64("prefix").alias("prefix_hash")).join(others, "id", "left_anti")
+    slim = saved(slim, "near-slim")
     groups = slim.groupBy("n", "prefix_hash").agg(F.min("id").alias("group"), F.count(F.lit(1)).alias("members"))
     members = saved(slim.join(groups, ["n", "prefix_hash"]).select("id", "n", "group", "members"), "near-groups")
-    first = rows.join(members.where("id != group").select("id"), "id", "left_anti").select(
+    skipped = small_side(others.unionByName(members.where("id != group").select("id")))
+    first = prefixes.where("n > 0").join(skipped, "id", "left_anti").select(
         F.col("id").alias("group"), F.explode("prefix").alias("shingle"))
     alone = members.where("id = group AND members > 1").select("group", "members")
     shared = (first.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1").select("shingle")
               .unionByName(first.join(alone, "group").select("shingle")).distinct())
-    hits = first.join(shared, "shingle").join(members, "group").select("shingle", "id", "n")
+    hits = first.join(shared.hint("shuffle_hash"), "shingle").join(members, "group").select("shingle", "id", "n")
     # How much of a document's prefix is shared tells how central it is.
     hits = saved(hits, "near-hits")
     central = hits.groupBy("id").agg((F.count(F.lit(1)) / F.max("n")).alias("central"))
     hits = saved(hits.join(central, "id"), "near-hits")
-    sets = saved(texts.join(central.select("id"), "id", "left_semi").mapInPandas(_sets, "id long, shingles binary"), "near-sets")
     hubs = hits.groupBy("shingle").agg(F.max(F.struct("central", (-F.col("id")).alias("minus"), "n")).alias("hub"))
     stars = (hits.join(hubs, "shingle").where((F.col("id") != -F.col("hub.minus")) & _similar_size("n", "hub.n", percent))
              .select(F.col("id").alias("a"), (-F.col("hub.minus")).alias("b")).distinct())
-    links = _links(stars, sets, percent)
+    links = _links(stars, texts, percent)
     # Documents still apart: all but each shingle's largest component, against all of the shingle.
     apart = saved(_labelled(hits, links).select("shingle", "id", "n", "component"), "near-apart")
     parts = apart.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("docs"))
@@ -161,32 +168,23 @@ def link_similar(texts: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFr
              .where((F.col("of_a") != F.col("of_b")) & ((F.col("of_b") == F.col("main")) | (F.col("a") < F.col("b")))
                     & _similar_size("n_a", "n_b", percent))
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    return sizes, links.unionByName(_links(pairs, sets, percent))
+    return sizes, links.unionByName(_links(pairs, texts, percent))
 
 
 def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Groups of documents connected by links between similar texts.
 
     Texts are compared as sets of 5-word shingles, A-Z in lower case; a link needs a Jaccard similarity of ``percent``.
-    Returns ``doc_id``, ``text_hash``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable by links, for each row
-    of ``docs``. NULL and blank texts have no shingles and stay alone. Repeated rows get the same values. A row
-    without ``doc_id`` is left alone, its component is NULL. No rows give no rows.
+    Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable by links, once for each document.
+    NULL and blank texts have no shingles and stay alone. Repeated rows are one document, different texts with one ``doc_id`` are
+    connected, and rows without ``doc_id`` are left out. No rows give no rows.
     """
-    rows = docs.select("doc_id", ascii_lower(F.coalesce("text", F.lit(""))).alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    # Equal texts are compared once.
-    heads = saved(rows.where("doc_id IS NOT NULL").groupBy("text_hash").agg(F.min("doc_id").alias("head")), "near-heads")
-    texts = (rows.join(heads, "text_hash").where("doc_id = head").dropDuplicates(["text_hash"])
-             .select(F.col("text_hash").alias("id"), "text"))
-    sizes, links = link_similar(texts, percent)
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    sizes, links = link_similar(rows.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), "text"), percent)
     same = sizes.where("id != same_as").select(F.col("id").alias("a"), F.col("same_as").alias("b"))
-    ids = saved(sizes.join(components(links.unionByName(same)), "id", "left")
-                .select(F.col("id").alias("text_hash"), "n", F.coalesce("component", "id").alias("part")), "near-parts")
-    lowest = ids.join(heads, "text_hash").groupBy("part").agg(F.min("head").alias("component_id"))
-    found = saved(ids.join(lowest, "part").select("text_hash", "n", "component_id"), "near-found")
-    joined = rows.select("doc_id", "text_hash").join(found, "text_hash", "left")
-    alone = (F.col("n") == 0) | F.col("doc_id").isNull()
-    return joined.select("doc_id", "text_hash", F.coalesce("n", F.lit(0)).alias("n_shingles"),
-                         F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+    parts = components(links.unionByName(same))
+    found = sizes.select("id", "n").distinct().join(parts, "id", "left")
+    return found.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
 
 
 def near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
