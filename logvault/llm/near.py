@@ -167,7 +167,12 @@ def link_similar(texts: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFr
     pairs = (small.join(other, "shingle")
              .where((F.col("of_a") != F.col("of_b")) & ((F.col("of_b") == F.col("main")) | (F.col("a") < F.col("b")))
                     & _similar_size("n_a", "n_b", percent))
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+             .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+             .agg(F.count(F.lit(1)).alias("common"), F.max(F.col("n_a") + F.col("n_b")).alias("both"),
+                  F.max(F.greatest("n_a", "n_b")).alias("larger")))
+    # Past the prefixes at most percent of the larger set can be common; with what the prefixes share that must be enough.
+    most = F.col("common") + F.ceil(F.col("larger") * percent / 100) - 1
+    pairs = pairs.where(most * (100 + percent) >= F.col("both") * percent).select("a", "b")
     return sizes, links.unionByName(_links(pairs, texts, percent))
 
 
