@@ -27,7 +27,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     Later steps start from the files, so a lost executor costs them nothing.
     """
     path = workspace(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
