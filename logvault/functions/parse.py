@@ -17,7 +17,7 @@ INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # fraction of a second, then an optional 'Z' or +-HH:MM offset.
 ISO_TIMESTAMP_TEXT = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"(?:[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]+)?)?"
+    r"(?:[T ]([0-9]{2}):([0-9]{2}):([0-5][0-9])(\.[0-9]+)?)?"
     r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 

@@ -85,10 +85,13 @@ def storage_usage(inventory: DataFrame, small_file_bytes: int = SMALL_FILE_BYTES
 
 
 def digests(listing: DataFrame, under: str = "/lake/raw/") -> DataFrame:
-    """SHA-256 (lower-case hex) of each non-empty raw data file's content."""
+    """SHA-256 (lower-case hex) of each non-empty raw data file's content; repeated rows count once.
+
+    Only paths and digests are shuffled, never the files' bytes.
+    """
     p = F.col("path")
     return (listing.where(p.contains(under) & is_data_file(p, F.col("length")))
-            .select("path", F.sha2(F.col("content"), 256).alias("sha256")))
+            .select("path", F.sha2(F.col("content"), 256).alias("sha256")).dropDuplicates(["path"]))
 
 
 def compare_fingerprints(baseline: DataFrame, current: DataFrame) -> DataFrame:

@@ -146,9 +146,10 @@ def pipe_through(lines: DataFrame, script: str, column: str = "value", env: dict
     ``script`` is the file name given by ``ship_script``. Each task starts the
     script once with the worker's own interpreter, writes its lines to the
     script's standard input from a second thread and reads standard output as it
-    comes, so neither side waits for the other. A non-zero exit fails the task.
+    comes, so neither side waits for the other. Lines pass as bytes, so invalid UTF-8
+    stays as it is. An error while feeding the script or a non-zero exit fails the task.
     """
-    extra = {"PYTHONIOENCODING": "utf-8", **(env or {})}
+    extra = {"PYTHONIOENCODING": "utf-8:surrogateescape", **(env or {})}
 
     def run(batches):
         import subprocess
@@ -159,29 +160,36 @@ def pipe_through(lines: DataFrame, script: str, column: str = "value", env: dict
         proc = subprocess.Popen([sys.executable, SparkFiles.get(script)], stdin=subprocess.PIPE,
                                 stdout=subprocess.PIPE, env={**os.environ, **extra})
 
+        failures = []
+
         def feed():
             try:
-                for batch in batches:
-                    for line in batch[column]:
-                        proc.stdin.write(("" if line is None else line).encode("utf-8") + b"\n")
-            finally:
-                proc.stdin.close()
+                with proc.stdin:
+                    for batch in batches:
+                        for line in batch[column]:
+                            proc.stdin.write((line or b"") + b"\n")
+            except Exception as error:
+                failures.append(error)
 
         feeder = threading.Thread(target=feed, daemon=True)
         feeder.start()
         out = []
         for raw in proc.stdout:
-            out.append(raw.decode("utf-8").rstrip("\n"))
+            out.append(raw.rstrip(b"\n"))
             if len(out) >= 10_000:
                 yield pd.DataFrame({"value": out}, dtype=object)
                 out = []
         feeder.join()
+        if failures:
+            proc.kill()
+            raise failures[0]
         if proc.wait() != 0:
             raise RuntimeError(f"{script} exited with status {proc.returncode}")
         if out:
             yield pd.DataFrame({"value": out}, dtype=object)
 
-    return lines.select(column).mapInPandas(run, StructType([StructField("value", StringType())]))
+    piped = lines.select(F.col(column).cast("binary").alias(column)).mapInPandas(run, "value binary")
+    return piped.select(F.col("value").cast("string").alias("value"))
 
 
 def ship_script(spark: SparkSession, path: str) -> str:

@@ -163,7 +163,7 @@ def salted_scan(spark: SparkSession, tables_dir: str, buckets: int = 16, start:
     stored = ops.retain_versions(event_cells(spark, tables_dir), APPLICATION_EVENTS)
     path = LakeLayout(workspace(spark, "keyed")).keyed_table("application_events_salted")
     salted = indexes.salted_cells(stored, buckets)
-    salted.repartitionByRange("row_key").sortWithinPartitions("row_key").write.partitionBy("family").parquet(path)
+    salted.repartitionByRange("row_key").sortWithinPartitions("family", "row_key").write.partitionBy("family").parquet(path)
     return indexes.salted_scan(spark.read.parquet(path).select(*ops.CELL_COLUMNS), buckets, start, stop)
 
 
@@ -172,6 +172,6 @@ def event_index(spark: SparkSession, tables_dir: str, version: int = 1_768_608_0
     from logvault.plans.logs import enriched_rows
     cells = indexes.event_index(valid_logs(enriched_rows(spark, tables_dir)), version)
     path = LakeLayout(workspace(spark, "keyed")).keyed_table("application_events")
-    (cells.repartitionByRange("row_key").sortWithinPartitions("row_key")
+    (cells.repartitionByRange("row_key").sortWithinPartitions("family", "row_key")
      .write.partitionBy("family").parquet(path))
     return spark.read.parquet(path).select(*ops.CELL_COLUMNS)

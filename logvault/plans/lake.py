@@ -38,7 +38,7 @@ def lake_storage_usage(spark: SparkSession, tables_dir: str, listed_at=None) ->
 def file_fingerprints(spark: SparkSession, tables_dir: str, baseline_at=None, current_at=None) -> DataFrame:
     """Digest raw files of two listings and class each path; the current digests are
     written to the audit zone as the next run's baseline."""
-    files_df = listing(spark, tables_dir)
+    files_df = table(spark, tables_dir, "lake_files")
     bounds = files_df.agg(F.min("listed_at"), F.max("listed_at")).first()
     baseline_at = baseline_at if baseline_at is not None else bounds[0]
     current_at = current_at if current_at is not None else bounds[1]

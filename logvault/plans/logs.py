@@ -46,7 +46,7 @@ def rejected_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejects = reject_rows(enriched_rows(spark, tables_dir))
     path = LakeLayout(workspace(spark, "rejects")).rejects("parquet")
     write_dataset(rejects, path, "parquet", ["source_team"])
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(rejects.schema).parquet(path)
     return stored.select(*ENRICHED_COLUMNS, "rejection_reason")
 
 

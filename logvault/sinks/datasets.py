@@ -48,6 +48,16 @@ def write_dataset(df: DataFrame, path: str, fmt: str, partition_by: list[str] |
     writer.save(path)
 
 
+def replace_partitions(df: DataFrame, path: str, fmt: str, first: str, values: list, partition_by: list[str]) -> None:
+    """Replace everything stored under each of ``values`` of the first partition column.
+
+    What the value's rows no longer contain goes too, also if there are no rows left.
+    """
+    for value in values:
+        rows = df.where(F.col(first) == F.lit(value)).drop(first)
+        write_dataset(rows, f"{path}/{first}={value}", fmt, partition_by)
+
+
 def write_single_file(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a small result as exactly one file, replacing earlier output."""
     (df.coalesce(1).write.mode("overwrite").format(check_format(fmt)).save(path))
