@@ -143,11 +143,11 @@ def link_similar(texts: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFr
     members = saved(slim.join(groups, ["n", "prefix_hash"]).select("id", "n", "group", "members"), "near-groups")
     skipped = small_side(others.unionByName(members.where("id != group").select("id")))
     first = prefixes.where("n > 0").join(skipped, "id", "left_anti").select(
-        F.col("id").alias("group"), F.explode("prefix").alias("shingle"))
+        F.col("id").alias("group"), F.posexplode("prefix").alias("place", "shingle"))
     alone = members.where("id = group AND members > 1").select("group", "members")
     shared = (first.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1").select("shingle")
               .unionByName(first.join(alone, "group").select("shingle")).distinct())
-    hits = first.join(shared.hint("shuffle_hash"), "shingle").join(members, "group").select("shingle", "id", "n")
+    hits = first.join(shared.hint("shuffle_hash"), "shingle").join(members, "group").select("shingle", "place", "id", "n")
     # How much of a document's prefix is shared tells how central it is.
     hits = saved(hits, "near-hits")
     central = hits.groupBy("id").agg((F.count(F.lit(1)) / F.max("n")).alias("central"))
@@ -157,22 +157,22 @@ def link_similar(texts: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFr
              .select(F.col("id").alias("a"), (-F.col("hub.minus")).alias("b")).distinct())
     links = _links(stars, texts, percent)
     # Documents still apart: all but each shingle's largest component, against all of the shingle.
-    apart = saved(_labelled(hits, links).select("shingle", "id", "n", "component"), "near-apart")
+    apart = saved(_labelled(hits, links).select("shingle", "place", "id", "n", "component"), "near-apart")
     parts = apart.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("docs"))
     largest = (parts.groupBy("shingle").agg(F.max(F.struct("docs", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
                .where("parts > 1").select("shingle", F.col("main.component").alias("main")))
     mixed = saved(apart.join(largest, "shingle"), "near-mixed")
-    small = mixed.where("component != main").select("shingle", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("of_a"))
-    other = mixed.select("shingle", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("of_b"), "main")
+    small, other = (mixed.select("shingle", F.col("id").alias(side), F.struct("n", "place", "component").alias(f"of_{side}"), "main")
+                    for side in "ab")
+    small = small.where("of_a.component != main").drop("main")
+    # Nothing before the first shingle that two texts share is common to them, so what follows it must be enough.
+    rest = F.least(F.col("of_a.n") - F.col("of_a.place"), F.col("of_b.n") - F.col("of_b.place"))
     pairs = (small.join(other, "shingle")
-             .where((F.col("of_a") != F.col("of_b")) & ((F.col("of_b") == F.col("main")) | (F.col("a") < F.col("b")))
-                    & _similar_size("n_a", "n_b", percent))
-             .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-             .agg(F.count(F.lit(1)).alias("common"), F.max(F.col("n_a") + F.col("n_b")).alias("both"),
-                  F.max(F.greatest("n_a", "n_b")).alias("larger")))
-    # Past the prefixes at most percent of the larger set can be common; with what the prefixes share that must be enough.
-    most = F.col("common") + F.ceil(F.col("larger") * percent / 100) - 1
-    pairs = pairs.where(most * (100 + percent) >= F.col("both") * percent).select("a", "b")
+             .where((F.col("of_a.component") != F.col("of_b.component"))
+                    & ((F.col("of_b.component") == F.col("main")) | (F.col("a") < F.col("b")))
+                    & _similar_size("of_a.n", "of_b.n", percent)
+                    & (rest * (100 + percent) >= (F.col("of_a.n") + F.col("of_b.n")) * percent))
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     return sizes, links.unionByName(_links(pairs, texts, percent))
 
 
