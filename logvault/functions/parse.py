@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 # An optional sign followed by ASCII decimal digits, and nothing else (no spaces).
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
-# ISO-8601: a date, optionally a time joined by 'T' or a space with an optional
-# fraction of a second, then an optional 'Z' or +-HH:MM offset.
+# ISO-8601: a date, optionally followed by 'T' or a space and a time with an optional
+# fraction of a second and an optional 'Z' or +-HH:MM offset.
 ISO_TIMESTAMP_TEXT = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"(?:[T ]([0-9]{2}):([0-9]{2}):([0-5][0-9])(\.[0-9]+)?)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 
 
@@ -38,23 +37,10 @@ def iso_timestamp(c) -> Column:
     Impossible dates or times (February 30th, hour 25) give NULL.
     """
     c = _col(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, ISO_TIMESTAMP_TEXT, i)
-
-    def number(i: int) -> Column:
-        return F.when(part(i) == "", F.lit(0)).otherwise(part(i).cast("int"))
-
-    # Seconds with at most microsecond precision (further digits are truncated).
-    seconds = F.when(part(6) == "", F.lit(0).cast("decimal(8,6)")).otherwise(
-        F.concat(part(6), F.substring(part(7), 1, 7)).cast("decimal(8,6)")
-    )
-    zone = F.when(part(8).isin("", "Z"), F.lit("UTC")).otherwise(part(8))
-    return F.when(
-        c.rlike(ISO_TIMESTAMP_TEXT),
-        F.try_make_timestamp(part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-                             number(4), number(5), seconds, zone),
-    )
+    has_zone = c.endswith("Z") | F.substring(c, -6, 1).isin("+", "-")
+    zoned = (F.when(F.length(c) == 10, F.concat(c, F.lit("T00:00:00Z")))
+             .when(has_zone, c).otherwise(F.concat(c, F.lit("Z"))))
+    return F.when(c.rlike(ISO_TIMESTAMP_TEXT), zoned.try_cast("timestamp"))
 
 
 def utc_date(ts) -> Column:

@@ -20,6 +20,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def decoded_path(path) -> Column:
+    """A file path as Spark reports it, percent-encoded, in the characters that name the file."""
+    return F.url_decode(F.replace(_col(path), F.lit("+"), F.lit("%2B")))
+
+
 def source_team(path) -> Column:
     """The depositing team's directory name, NULL when the path has none."""
     return F.nullif(F.regexp_extract(_col(path), TEAM_IN_PATH, 1), F.lit(""))

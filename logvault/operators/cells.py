@@ -44,16 +44,13 @@ def declared(cells: DataFrame, spec: KeyedTableSpec) -> DataFrame:
 def retain_versions(puts: DataFrame, spec: KeyedTableSpec) -> DataFrame:
     """The stored cells: for each cell its newest versions, as many as its family keeps.
 
-    One shuffle on the cell. Within a cell, rows are ordered by version then value,
-    both descending; the first row of each version carries its greatest value, and
-    a dense rank over versions counts distinct versions only.
+    Repeated puts of one version are first combined to its greatest value, before any shuffle; then
+    each task keeps only the versions that can still count.
     """
-    w = Window.partitionBy(*CELL).orderBy(F.desc("version"), F.desc("value"))
-    ranked = (declared(puts, spec).select(*CELL_COLUMNS)
-              .withColumn("__rank", F.dense_rank().over(Window.partitionBy(*CELL).orderBy(F.desc("version"))))
-              .withColumn("__prev", F.lag("version").over(w)))
-    first_of_version = F.col("__prev").isNull() | (F.col("__prev") != F.col("version"))
-    return (ranked.where(first_of_version & (F.col("__rank") <= family_cap(spec)))
+    versions = declared(puts, spec).groupBy(*CELL, "version").agg(F.max("value").alias("value"))
+    newest = F.row_number().over(Window.partitionBy(*CELL).orderBy(F.desc("version")))
+    return (versions.withColumn("__rank", newest)
+            .where((F.col("__rank") <= max(spec.families.values())) & (F.col("__rank") <= family_cap(spec)))
             .select(*CELL_COLUMNS))
 
 

@@ -8,10 +8,12 @@ partially before the shuffle and only one row per group and task crosses it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logvault.functions import landing_date
 from logvault.model import APP_ATTRIBUTES
+from logvault.operators.rules import rejection_reason
 
 
 def flag_count(flag: str) -> Column:
@@ -109,3 +111,40 @@ def approx_distinct_requests(valid: DataFrame, relative_sd: float = 0.01) -> Dat
             .groupBy("event_date", "app_id")
             .agg(F.count(F.lit(1)).alias("event_count"),
                  F.approx_count_distinct("request_id", relative_sd).alias("distinct_requests")))
+
+
+def reason_trend(enriched: DataFrame) -> DataFrame:
+    """Per landing day, team and rejection reason: rejected rows and their share of all rows landed.
+
+    Rows are counted per reason first, so the totals are sums over a few counts for each team and day.
+    """
+    counts = (enriched.groupBy(landing_date("source_file").alias("landing_date"), "source_team",
+                               rejection_reason().alias("rejection_reason"))
+              .agg(F.count(F.lit(1)).alias("rejected_rows")))
+    team_day = Window.partitionBy("landing_date", "source_team")
+    return (counts.withColumn("day_rows", F.sum("rejected_rows").over(team_day)).where("rejection_reason IS NOT NULL")
+            .withColumn("rejected_share", F.col("rejected_rows") / F.col("day_rows")))
+
+
+def metrics_restatements(valid: DataFrame) -> DataFrame:
+    """Application days whose rows landed on several days: figures after the first day and after all."""
+    landed = (valid.groupBy("event_date", "app_id", landing_date("source_file").alias("landing_date"))
+              .agg(F.count(F.lit(1)).alias("events"), flag_count("is_error").alias("errors")))
+    days = landed.groupBy("event_date", "app_id").agg(
+        F.min(F.struct("landing_date", "events", "errors")).alias("first"), F.max("landing_date").alias("last_landing_date"),
+        F.count(F.lit(1)).alias("landings"), F.sum("events").alias("events"), F.sum("errors").alias("errors"))
+    return days.where("landings > 1").select(
+        "event_date", "app_id", F.col("first.landing_date").alias("first_landing_date"), "last_landing_date",
+        (F.col("landings") - 1).alias("restatement_count"), F.col("first.events").alias("first_event_count"),
+        F.col("events").alias("final_event_count"), (F.col("first.errors") / F.col("first.events")).alias("first_error_rate"),
+        (F.col("errors") / F.col("events")).alias("final_error_rate"))
+
+
+def evidence_gaps(valid: DataFrame, audit_puts: DataFrame) -> DataFrame:
+    """Application days with valid rows but no recorded output path of the metrics control."""
+    written = valid.groupBy("event_date", "app_id").agg(F.max(landing_date("source_file")).alias("last_landing_date"))
+    # Audit keys are date, control, application and run id; any run's evidence counts.
+    proven = (audit_puts.where("family = 'proof' AND qualifier = 'hdfs_path'")
+              .select(F.regexp_extract("row_key", "(?s)^(.*)#[^#]*$", 1).alias("proven")).distinct())
+    key = F.concat(F.date_format("event_date", "yyyyMMdd"), F.lit("#daily_app_metrics#"), F.col("app_id"))
+    return written.join(proven, key == F.col("proven"), "left_anti")

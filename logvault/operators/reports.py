@@ -94,11 +94,10 @@ def raw_errors_by_app(rows: DataFrame) -> DataFrame:
 def value_frequencies(rows: DataFrame, column: str = "level") -> DataFrame:
     """Count and share of the total per distinct value of ``column``.
 
-    The total is a window over the (small) grouped result, so the input is read once.
+    Only the total of the counts is gathered; the values stay distributed, however many there are.
     """
     counts = count_by(rows.select(F.col(column).cast("string").alias("value")), "value")
-    total = F.sum("count").over(Window.partitionBy())
-    return counts.withColumn("share", F.col("count") / total)
+    return counts.withColumn("share", F.col("count") / counts.agg(F.sum("count")).scalar())
 
 
 def sum_and_mean(rows: DataFrame, key: str = "app_id", value: str = "response_time_ms") -> DataFrame:

@@ -18,6 +18,8 @@ from __future__ import annotations
 import os
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -65,22 +67,15 @@ def apply_mapper(lines: DataFrame, mapper: Mapper, column: str = "value") -> Dat
 
 def _fold_runs(batches, reducer: Reducer):
     """Fold contiguous runs of equal keys of key-sorted batches with ``reducer``."""
-    open_key, open_values = None, []
-    for batch in batches:
-        out_k, out_v = [], []
-        for key, value in zip(batch["key"], batch["value"]):
-            if open_values and key != open_key:
-                for k, v in reducer(open_key, iter(open_values)):
-                    out_k.append(k)
-                    out_v.append(v)
-                open_values = []
-            open_key = key
-            open_values.append(value)
-        if out_k:
-            yield pd.DataFrame({"key": out_k, "value": out_v}, dtype=object)
-    if open_values:
-        rows = list(reducer(open_key, iter(open_values)))
-        yield pd.DataFrame({"key": [k for k, _ in rows], "value": [v for _, v in rows]}, dtype=object)
+    pairs = (pair for batch in batches for pair in zip(batch["key"], batch["value"]))
+    out = []
+    for key, run in groupby(pairs, key=itemgetter(0)):
+        for pair in reducer(key, (value for _, value in run)):
+            out.append(pair)
+            if len(out) >= 10_000:
+                yield pd.DataFrame(out, columns=["key", "value"], dtype=object)
+                out = []
+    yield pd.DataFrame(out, columns=["key", "value"], dtype=object)
 
 
 def shuffle_sorted(pairs: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -92,9 +87,8 @@ def shuffle_sorted(pairs: DataFrame, partitions: int | None = None) -> DataFrame
 def apply_reducer(pairs: DataFrame, reducer: Reducer, partitions: int | None = None) -> DataFrame:
     """Run ``reducer`` on each key's run of values; each key reaches exactly one task.
 
-    Within a task the values of the open key are held until its run ends, which
-    is the contract of a reducer; use ``reduce_by_key`` when the fold is
-    associative, so that hot keys are combined before the shuffle.
+    The reducer takes a key's values one by one as they arrive, so no key has to fit into memory.
+    Use ``reduce_by_key`` when the fold is associative, so that hot keys are combined before the shuffle.
     """
     return shuffle_sorted(pairs, partitions).mapInPandas(lambda b: _fold_runs(b, reducer), PAIR_SCHEMA)
 

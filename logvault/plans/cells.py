@@ -175,3 +175,13 @@ def event_index(spark: SparkSession, tables_dir: str, version: int = 1_768_608_0
     (cells.repartitionByRange("row_key").sortWithinPartitions("family", "row_key")
      .write.partitionBy("family").parquet(path))
     return spark.read.parquet(path).select(*ops.CELL_COLUMNS)
+
+
+def lookup_by_request(spark: SparkSession, tables_dir: str, request_ids: list[str] | None = None) -> DataFrame:
+    """Event cells of the given requests (default: those that incidents link to), by the stored index."""
+    if request_ids is None:
+        asked = linked_event_keys(spark, tables_dir).select(F.split("row_key", "#", 4)[3].alias("request_id"))
+    else:
+        asked = spark.createDataFrame([(r,) for r in request_ids], "request_id string")
+    events = ops.declared(event_cells(spark, tables_dir), APPLICATION_EVENTS)
+    return indexes.lookup_by_request(rekey_index(spark, tables_dir), events, asked)

@@ -17,7 +17,7 @@ from logvault.session import use_utc, workspace
 from logvault.sinks import land_raw_logs as land
 from logvault.sinks import write_single_file
 from logvault.sinks.keyed_store import KeyedStore
-from logvault.sources.raw import CSV_OPTIONS
+from logvault.sources.raw import CSV_OPTIONS, parse_day
 
 
 def listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,13 +96,13 @@ def record_audit_evidence(spark: SparkSession, tables_dir: str, day=None, fmt: s
     """Run the daily job for a landing day and record audit evidence cells per metrics partition."""
     from logvault.plans.audit import audit_evidence_cells
     logs = table(spark, tables_dir, "app_logs")
-    day = day or landing_days(logs)[0]
+    day = parse_day(day or landing_days(logs)[0])
     base = land_tables(spark, tables_dir, workspace(spark, "evidence-lake"))
     result = daily_job.run_daily_job(spark, base, [day], fmt)
     metrics = daily_job.read_app_metrics(spark, base, fmt)
     cells = audit_evidence_cells(metrics, result, base, fmt, run_id, application_id, version)
     store = KeyedStore(spark, LakeLayout(base).keyed_table("audit_index"), AUDIT_INDEX)
-    return store.put(cells).where(F.col("row_key").rlike(f"#{run_id}$")).select(*CELL_COLUMNS)
+    return store.put(cells).where(F.col("row_key").endswith(f"#{run_id}")).select(*CELL_COLUMNS)
 
 
 def reprocess_late_logs(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
@@ -110,7 +110,7 @@ def reprocess_late_logs(spark: SparkSession, tables_dir: str, day=None) -> DataF
     use_utc(spark)
     logs = table(spark, tables_dir, "app_logs")
     days = landing_days(logs)
-    day = day or days[len(days) // 2]
+    day = parse_day(day or days[len(days) // 2])
     base = land_tables(spark, tables_dir, workspace(spark, "late-lake"))
     earlier = [d for d in days if d < day]
     if earlier:

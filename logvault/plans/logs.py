@@ -18,11 +18,10 @@ from logvault.operators import metrics as metric_ops
 from logvault.operators import reports
 from logvault.operators.rules import LENIENT_RULES, rejected_logs as reject_rows, split_lenient, valid_logs
 from logvault.plans import daily_job
-from logvault.plans.staging import first_landing_day, landed_lake, processed_lake, table
+from logvault.plans.staging import first_landing_day, processed_lake, table
 from logvault.session import use_utc, workspace
 from logvault.sinks import write_dataset
-from logvault.sources import read_raw_logs
-from logvault.sources.raw import read_all_raw_logs
+from logvault.sources.raw import parse_day
 
 
 def enriched_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,9 +159,9 @@ def approx_distinct_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_day(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
-    """One landing day's raw rows read from the landed files (default: the first day)."""
-    base = landed_lake(spark, tables_dir)
-    return read_raw_logs(spark, base, day or first_landing_day(spark, tables_dir))
+    """The raw rows of one landing day, named by their files' paths (default: the first day)."""
+    day = parse_day(day or first_landing_day(spark, tables_dir))
+    return table(spark, tables_dir, "app_logs").where(landing_date("source_file") == F.lit(day))
 
 
 def raw_events_by_app(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
@@ -178,7 +177,7 @@ def raw_errors_by_app(spark: SparkSession, tables_dir: str, day=None) -> DataFra
 
 
 def raw_errors_all_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.raw_errors_by_app(read_all_raw_logs(spark, landed_lake(spark, tables_dir)))
+    return reports.raw_errors_by_app(table(spark, tables_dir, "app_logs"))
 
 
 def metrics_date(spark: SparkSession, tables_dir: str, date=None) -> str:
@@ -202,3 +201,18 @@ def busiest_app(spark: SparkSession, tables_dir: str) -> str:
     top = (table(spark, tables_dir, "app_logs").where(F.col("app_id").isNotNull())
            .groupBy("app_id").count().orderBy(F.desc("count"), "app_id").first())
     return top["app_id"]
+
+
+def rejected_reason_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each team's rejected rows develop from landing day to landing day, by reason."""
+    return metric_ops.reason_trend(enriched_rows(spark, tables_dir))
+
+
+def metrics_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published daily figures that late logs changed."""
+    return metric_ops.metrics_restatements(valid_rows(spark, tables_dir))
+
+
+def audit_evidence_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Application days whose metrics have no audit evidence."""
+    return metric_ops.evidence_gaps(valid_rows(spark, tables_dir), table(spark, tables_dir, "audit_puts"))

@@ -9,7 +9,6 @@ out as raw CSV first; ``landed_lake`` does that once per folder and session and
 from __future__ import annotations
 
 import datetime as dt
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,8 +48,14 @@ def land_tables(spark: SparkSession, tables_dir: str, base: str, logs: DataFrame
     return base
 
 
+def _state(spark: SparkSession, tables_dir: str) -> tuple:
+    """What tells one content of the lake's input tables from another: their rows and newest file times."""
+    return tuple(tuple(table(spark, tables_dir, name).agg(F.count(F.lit(1)), F.max("_metadata.file_modification_time")).first())
+                 for name in ("app_logs", "app_reference", "app_sla"))
+
+
 def _memo(spark: SparkSession, kind: str, tables_dir: str, build):
-    key = (kind, checkpoint_root(spark), os.path.abspath(tables_dir))
+    key = (kind, checkpoint_root(spark), tables_dir.rstrip("/"), _state(spark, tables_dir))
     with _LOCK:
         if key not in _LAKES:
             _LAKES[key] = build()

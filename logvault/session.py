@@ -7,7 +7,6 @@ All lake times are UTC, so jobs pin the session time zone. Intermediate tables
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,12 +64,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def workspace(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run's working files under the checkpoint root."""
     return f"{checkpoint_root(spark)}/logvault-work/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """A filesystem path for a ``file:`` URI or plain path (local runs only)."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

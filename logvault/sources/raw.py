@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logvault.functions import decoded_path
 from logvault.model import APP_REFERENCE_SCHEMA, APP_SLA_SCHEMA, RAW_LOG_SCHEMA, LakeLayout
 
 # CSV dialect of the lake: RFC 4180 quoting (a quote inside a value is doubled),
@@ -54,13 +55,13 @@ def read_raw_logs(spark: SparkSession, base_path: str, days) -> DataFrame:
     """Every team's raw rows of the given landing day(s), with the file they came from.
 
     The glob names each day's directory, so only those days' files are listed and
-    read. ``source_file`` is the file's path as Spark reports it.
+    read. ``source_file`` is the file's path.
     """
     if isinstance(days, (str, dt.date)):
         days = [days]
     paths = raw_day_globs(LakeLayout(base_path), days)
     return (spark.read.options(**CSV_OPTIONS).schema(RAW_LOG_SCHEMA).csv(paths)
-            .withColumn("source_file", F.col("_metadata.file_path")))
+            .withColumn("source_file", decoded_path("_metadata.file_path")))
 
 
 def read_app_reference(spark: SparkSession, base_path: str) -> DataFrame:
@@ -94,10 +95,3 @@ def read_dataset(spark: SparkSession, path: str, fmt: str, schema: StructType |
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
-
-
-def read_all_raw_logs(spark: SparkSession, base_path: str) -> DataFrame:
-    """Every landed raw row of every team and day."""
-    glob = LakeLayout(base_path).raw_day_glob("*", "*", "*")
-    return (spark.read.options(**CSV_OPTIONS).schema(RAW_LOG_SCHEMA).csv(glob)
-            .withColumn("source_file", F.col("_metadata.file_path")))
