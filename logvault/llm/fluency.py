@@ -2,15 +2,20 @@
 
 A word is as likely as its share among the words that follow the same context. Where the n-gram is
 too rare, the context loses its first word and the score a constant factor.
+
+Documents are dealt into blocks of a few megabytes. Each block lists its different n-grams once, sorted by hash, with how often
+it has them. The lists are cut at fixed hashes, so that every part of the count table meets
+its n-grams from all blocks, and each block gets back the counts of its own, in the same order. However
+frequent an n-gram is, it travels once for each block.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -18,6 +23,8 @@ from xxhash import xxh3_64_intdigest
 from logvault.llm.common import saved, table
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+HASH_BITS = 56
+BLOCK_BYTES = 8_000_000
 
 
 def gram_hashes(text: str | None, order: int) -> np.ndarray:
@@ -32,33 +39,64 @@ def gram_hashes(text: str | None, order: int) -> np.ndarray:
         total = np.full(len(words) - n + 1, n, np.uint64)
         for k in range(n):
             total = (total ^ (total >> np.uint64(29))) * FACTOR + hashes[k:len(hashes) - n + 1 + k]
-        grams[n - 1, n - 1:] = total
-    return grams.view(np.int64)
-
-
-def _counts(order: int):
-    """Each batch's n-grams with the n-gram before their last word and how often they occur."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            grams = [gram_hashes(t, order) for t in batch["text"]]
-            for n in range(1, order + 1):
-                ends = np.concatenate([g[n - 1, n - 1:] for g in grams])
-                before = np.concatenate([g[n - 2, n - 2:-1] if n > 1 else np.zeros(g.shape[1], np.int64) for g in grams])
-                gram, at, times = np.unique(ends, return_index=True, return_counts=True)
-                yield pd.DataFrame({"n": n, "gram": gram, "context": before[at], "times": times})
+        grams[n - 1, n - 1:] = (total ^ (total >> np.uint64(32))) * FACTOR >> np.uint64(64 - HASH_BITS)
+    return grams
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed by place value: high bytes that are mostly zero take no room."""
+    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+
+
+def _listed(order: int, parts: int):
+    """A block's different n-grams and their counts, cut into ``parts`` ranges of hashes."""
+    edges = np.array([(k << HASH_BITS) // parts for k in range(parts + 1)], np.uint64)
+
+    def run(docs: pd.DataFrame) -> pd.DataFrame:
+        grams, times = np.unique(np.concatenate([gram_hashes(t, order).ravel() for t in docs["text"]]), return_counts=True)
+        cuts = np.searchsorted(grams, edges)
+        rows = [(docs["block"].iat[0], k, pack(np.diff(grams[a:b], prepend=np.uint64(0))), pack(times[a:b]))
+                for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+        return pd.DataFrame(rows, columns=["block", "part", "grams", "times"])
     return run
 
 
-def fit_ngrams(docs: DataFrame, order: int = 3, min_times: int = 2) -> DataFrame:
-    """``gram`` and ``score``, the log of its share in its context, for all words and for longer n-grams seen ``min_times``."""
-    counts = saved(docs.select("text").mapInPandas(_counts(order), "n int, gram long, context long, times long")
-                   .groupBy("n", "gram", "context").agg(F.sum("times").alias("times"))
-                   .where((F.col("n") == 1) | (F.col("times") >= min_times)), "fluency-counts")
-    words = counts.where("n = 1").agg(F.sum("times")).first()[0] or 0
-    contexts = (counts.select((F.col("n") + 1).alias("n"), F.col("gram").alias("context"), F.col("times").alias("of"))
-                .unionByName(docs.sparkSession.createDataFrame([(1, 0, words)], "n int, context long, of long")))
-    return saved(counts.join(contexts, ["n", "context"]).select("gram", F.log(F.col("times") / F.col("of")).alias("score")),
-                 "fluency-model")
+def _counted(lists: pd.DataFrame) -> pd.DataFrame:
+    """Counts over all blocks, for each block in the order of its own n-grams."""
+    grams = [np.cumsum(unpack(g), dtype=np.uint64) for g in lists["grams"]]
+    _, at = np.unique(np.concatenate(grams), return_inverse=True)
+    total = np.bincount(at, np.concatenate([unpack(t) for t in lists["times"]]))[at]
+    counts = np.split(total, np.cumsum([len(g) for g in grams])[:-1])
+    return pd.DataFrame({"block": lists["block"], "part": lists["part"], "counts": [pack(c) for c in counts]})
+
+
+def _scored(order: int, min_times: int, backoff: float):
+    """Each document's sum of log scores; words scored alone (``n_alone``) still lack the size of the corpus."""
+    def run(docs: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
+        each = [gram_hashes(t, order) for t in docs["text"]]
+        sizes = np.array([g.shape[1] for g in each])
+        grams = np.concatenate(each, axis=1)
+        own, at = np.unique(grams, return_inverse=True)
+        total = np.concatenate([np.empty(0, np.uint64), *map(unpack, counts.sort_values("part")["counts"])])
+        if len(own) != len(total):
+            raise ValueError("a block's documents changed between counting and scoring")
+        times = np.where(grams > 0, total[at.reshape(grams.shape)], 0).astype(float)
+        scores, waiting = np.zeros(grams.shape[1]), np.ones(grams.shape[1], bool)
+        for n in range(order, 1, -1):
+            found = np.flatnonzero(waiting & (times[n - 1] >= min_times) & (grams[n - 1] > 0))
+            scores[found] = np.log(times[n - 1, found] / times[n - 2, found - 1]) + (order - n) * math.log(backoff)
+            waiting[found] = False
+        scores[waiting] = np.log(times[0, waiting]) + (order - 1) * math.log(backoff)
+        doc = np.repeat(np.arange(len(docs)), sizes)
+        return pd.DataFrame({"doc_id": docs["doc_id"], "text_hash": docs["text_hash"], "n_words": sizes,
+                             "n_alone": np.bincount(doc, waiting, len(docs)).astype(np.int64),
+                             "total": np.bincount(doc, scores, len(docs))})
+    return run
 
 
 def score_fluency(docs: DataFrame, order: int = 3, min_times: int = 2, backoff: float = 0.4) -> DataFrame:
@@ -69,28 +107,20 @@ def score_fluency(docs: DataFrame, order: int = 3, min_times: int = 2, backoff:
     at ``backoff`` times the score. A document without words, also a NULL text, has a NULL score. Repeated rows count each
     time in the model and get the same score. No rows give no rows.
     """
-    model = fit_ngrams(docs, order, min_times)
-
-    def positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for key, text in zip(batch["key"], batch["text"]):
-                grams = gram_hashes(text, order)
-                if grams.shape[1]:
-                    yield pd.DataFrame({"key": key, "grams": list(grams[::-1].T)})
-
-    keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
-    waiting = keyed.select("key", "text").dropDuplicates(["key"]).mapInPandas(positions, "key long, grams array<long>")
-    scores = None
-    for step in range(order):  # longest n-grams first; what the model lacks goes on with a shorter one
-        tried = saved(waiting.withColumn("gram", F.get("grams", F.lit(step))).join(model, "gram", "left")
-                      .select("key", "grams", "score"), "fluency-tried")
-        done = (tried.where("score IS NOT NULL").groupBy("key")
-                .agg(F.sum(F.col("score") + step * math.log(backoff)).alias("total"), F.count(F.lit(1)).alias("words")))
-        scores = done if scores is None else scores.unionByName(done)
-        waiting = tried.where("score IS NULL").select("key", "grams")
-    totals = scores.groupBy("key").agg(F.sum("total").alias("total"), F.sum("words").alias("words"))
-    return keyed.select("doc_id", "key", F.xxhash64("text").alias("text_hash")).join(totals, "key", "left").select(
-        "doc_id", "text_hash", F.coalesce("words", F.lit(0)).alias("n_words"), (F.col("total") / F.col("words")).alias("log_score"))
+    rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(8, -(-size // BLOCK_BYTES))
+    # The partition's number spreads rows that are equal in every column.
+    dealt = rows.withColumn("text_hash", F.xxhash64("text")).withColumn(
+        "block", F.pmod(F.xxhash64("doc_id", "text_hash", F.spark_partition_id()), F.lit(blocks)))
+    lists = dealt.groupBy("block").applyInPandas(_listed(order, blocks), "block long, part long, grams binary, times binary")
+    counts = lists.groupBy("part").applyInPandas(_counted, "block long, part long, counts binary")
+    scored = saved(dealt.groupBy("block").cogroup(counts.groupBy("block")).applyInPandas(
+        _scored(order, min_times, backoff), "doc_id string, text_hash long, n_words long, n_alone long, total double"), "fluency-scores")
+    words = scored.agg(F.sum("n_words")).first()[0] or 1
+    score = (F.col("total") - F.col("n_alone") * math.log(max(words, 1))) / F.col("n_words")
+    return scored.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "text_hash", "n_words",
+                         F.when(F.col("n_words") > 0, score).alias("log_score"))
 
 
 def lm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
