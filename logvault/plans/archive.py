@@ -21,12 +21,11 @@ from logvault.sources import read_raw_logs
 from logvault.sources.raw import parse_day
 
 
-def archive_raw_days(spark: SparkSession, base_path: str, cutoff, archive_root: str | None = None
-                     ) -> DataFrame:
+def archive_raw_days(spark: SparkSession, base_path: str, cutoff) -> DataFrame:
     cutoff = parse_day(cutoff)
     days = sorted({dt.date(int(y), int(m), int(d)) for _, y, m, d, _ in raw_partitions(spark, base_path)})
     days = [d for d in days if d < cutoff]
-    archive_root = archive_root or LakeLayout(base_path).archive_logs
+    archive_root = LakeLayout(base_path).archive_logs
     if not days:
         return spark.createDataFrame([], "source_team STRING, landing_date DATE, raw_row_count BIGINT, "
                                          "archived_row_count BIGINT, reconciled BOOLEAN")

@@ -69,7 +69,7 @@ def archive_logs(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame
     base = landed_lake(spark, tables_dir)
     if cutoff is None:
         cutoff = landing_days(table(spark, tables_dir, "app_logs"))[-1]
-    return archive_raw_days(spark, base, cutoff, workspace(spark, "archive"))
+    return archive_raw_days(spark, base, cutoff)
 
 
 def audit_row_count_check(spark: SparkSession, tables_dir: str, run_time: str = "2026-01-26T02:00:00Z",
