@@ -92,3 +92,19 @@ def test_leaks(spark, odd_docs, no_docs):
     assert not got - want and len(got) >= 0.95 * len(want)
     assert find_leaks(odd_docs, benchmark).count() == 0 and find_leaks(no_docs, benchmark).count() == 0
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_leaks_of_more_passages_than_directions(spark):
+    rng = random.Random(4)  # made-up texts
+    items = [" ".join(f"q{rng.randrange(9000)}" for _ in range(rng.randrange(150, 301))) for _ in range(100)]
+    docs = spark.createDataFrame([*enumerate(items)], "doc_id long, text string")
+    found = find_leaks(docs, docs.withColumnRenamed("doc_id", "item_id"), rank=100).select("doc_id", "item_id").collect()
+    assert sorted(map(tuple, found)) == [(i, i) for i in range(100)]
+
+
+def test_leaks_of_items_longer_than_a_block(spark):
+    rng = random.Random(5)  # made-up texts
+    items = [" ".join(f"q{rng.randrange(3000)}" for _ in range(n)) for n in (1000, 200, 1000)]
+    docs = spark.createDataFrame([*enumerate(items)], "doc_id long, text string")
+    got = find_leaks(docs, docs.withColumnRenamed("doc_id", "item_id"), rank=6).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["common"]) for r in got) == [(i, i, 1.0) for i in range(3)]
