@@ -108,3 +108,11 @@ def test_leaks_of_items_longer_than_a_block(spark):
     docs = spark.createDataFrame([*enumerate(items)], "doc_id long, text string")
     got = find_leaks(docs, docs.withColumnRenamed("doc_id", "item_id"), rank=6).collect()
     assert sorted((r["doc_id"], r["item_id"], r["common"]) for r in got) == [(i, i, 1.0) for i in range(3)]
+
+
+def test_leaks_of_short_items(spark):
+    texts = ["so: Who wrote Hamlet? nobody knows", "who never wrote Hamlet", "wrote", None]  # made up for the test
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    items = [(1, "who wrote hamlet"), (2, "Who wrote"), (3, "Hamlet wrote"), (4, "?"), (5, None)]
+    found = find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["at_word"], r["common"]) for r in found) == [(0, 1, 1, 1.0), (0, 2, 1, 1.0)]
