@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import math
 import re
 
+import xxhash
+
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 SPACE = " \t\n\x0b\f\r"
 
@@ -110,3 +114,60 @@ def personal_data(text: str | None) -> list[str]:
                     or kind == "phone" and 9 <= len(digits) <= 15):
                 out.append(f"{kind}:{m.start()}:{m.end()}")
     return out
+
+
+def fingerprints(docs, radius=4):
+    """(doc_id, fingerprint, smallest doc_id reachable by links) of each document."""
+    bits = {}
+    for i, t in docs:
+        w = words((t or "").translate(LOWER))
+        each = [xxhash.xxh64_intdigest(" ".join(w[k:k + 4]), 42) for k in range(max(1, len(w) - 3))] if w else []
+        bits[i] = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in each) > len(each))
+    part = {i: i for i in bits}
+    for i in sorted(bits):
+        for j in bits:
+            if part[i] != part[j] and (bits[i] ^ bits[j]).bit_count() <= radius:
+                low, high = sorted((part[i], part[j]))
+                part = {k: low if v == high else v for k, v in part.items()}
+    return sorted((i, f"{bits[i]:016x}", part[i]) for i in bits)
+
+
+def clusters(vectors, size=64, count=16, rounds=3):
+    """(vec_id, cluster, squared distance) of each vector, and the centroids."""
+    kept = [(i, [math.floor(64 * x) for x in v]) for i, v in vectors
+            if v is not None and len(v) == size and all(x is not None and math.isfinite(x) for x in v)]
+    centres = [v for _, v in sorted(kept, key=lambda r: hashlib.sha256(f"1:{r[0]}".encode()).hexdigest())[:count]]
+
+    def place(v):
+        return min((sum((x - y) ** 2 for x, y in zip(v, c)), k) for k, c in enumerate(centres))
+
+    for _ in range(rounds):
+        groups = {}
+        for _, v in kept:
+            groups.setdefault(place(v)[1], []).append(v)
+        centres = [[sum(x) // len(groups[k]) for x in zip(*groups[k])] if k in groups else c for k, c in enumerate(centres)]
+    return sorted((i, place(v)[1], place(v)[0]) for i, v in kept), centres
+
+
+def cheapest_edits(turns):
+    """(cost, edits) that make roles take turns, over edit scripts for every length of the pattern.
+
+    A turn is its role's initial, in upper case if truncated, or ``x`` if it has to go.
+    """
+    def script(pattern):
+        @functools.cache
+        def rest(i, j):
+            if i == len(turns) and j == len(pattern):
+                return 0, ""
+            ways = []
+            if i < len(turns):
+                ways.append((3, "D", i + 1, j))
+            if j < len(pattern) and pattern[j] != "s":
+                ways.append((2, "I", i, j + 1))
+            if i < len(turns) and j < len(pattern) and turns[i] != "x":
+                same = turns[i].lower() == pattern[j]
+                if same or pattern[j] != "s":
+                    ways.append((2 * (not same) + turns[i].isupper(), "K" if same else "R", i + 1, j + 1))
+            return min(((c + rest(a, b)[0], e + rest(a, b)[1]) for c, e, a, b in ways), default=(10**9, ""))
+        return rest(0, 0)
+    return min(script(start + "ua" * n) for n in range(len(turns) + 2) for start in ("", "s") if n or not start)
