@@ -116,21 +116,23 @@ def link_fingerprints(bits: DataFrame, radius: int = 4, block_rows: int = 32_768
     blocks = max(1, -(-bits.count() // block_rows))
     packed = saved(bits.repartitionByRange(blocks, *_quarter_counts("bits"), "bits").select(F.spark_partition_id().alias("block"), "bits")
                    .mapInPandas(_packed, "block int, least int, most int, packed binary"), "simhash-blocks")
-    sizes = packed.select("block", "least", "most")
-    later = sizes.select(F.col("block").alias("a"), F.col("least").alias("least_a"), F.col("most").alias("most_a"),
-                         F.explode(F.sequence("block", F.lit(blocks - 1))).alias("block"))
+    sizes = packed.select("block", "least", "most", (F.length("packed") / 8).alias("rows"))
+    last = packed.agg(F.max("block")).first()[0]
+    later = sizes.select(F.col("block").alias("a"), F.col("least").alias("least_a"), F.col("most").alias("most_a"), F.col("rows").alias("rows_a"),
+                         F.explode(F.sequence("block", F.lit(last).cast("int"))).alias("block"))
     pairs = saved(later.join(sizes, "block").where((F.col("least") - F.col("most_a") <= radius) & (F.col("least_a") - F.col("most") <= radius))
-                  .select("a", F.col("block").alias("b")), "simhash-pairs")
+                  .select("a", F.col("block").alias("b"), (F.col("rows_a") * F.col("rows")).alias("compared")), "simhash-pairs")
     left, right = (packed.select(F.col("block").alias(s), F.col("packed").alias(f"packed_{s}")) for s in "ab")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for a, b, x, y in batch[["a", "b", "packed_a", "packed_b"]].itertuples(index=False):
-                found = linked(np.frombuffer(x, np.int64), None if a == b else np.frombuffer(y, np.int64), radius)
-                yield pd.DataFrame(dict(zip("ab", found)))
+            found = [linked(np.frombuffer(x, np.int64), None if a == b else np.frombuffer(y, np.int64), radius)
+                     for a, b, x, y in batch[["a", "b", "packed_a", "packed_b"]].itertuples(index=False)]
+            yield pd.DataFrame({"a": np.concatenate([a for a, _ in found]), "b": np.concatenate([b for _, b in found])})
 
-    # Each pair of blocks is much work for few bytes, so it gets a task of its own.
-    both = pairs.join(left, "a").join(right, "b").repartition(max(1, pairs.count()), "a", "b")
+    # Full blocks are much work for few bytes, so each such pair gets a task of its own; smaller ones share tasks.
+    compared = pairs.agg(F.sum("compared")).first()[0] or 0
+    both = pairs.join(left, "a").join(right, "b").repartition(max(1, round(compared / block_rows ** 2)), "a", "b")
     return both.mapInPandas(compare, "a long, b long")
 
 
