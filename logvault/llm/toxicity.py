@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logvault.llm.common import saved, table
@@ -31,7 +31,7 @@ MARKED = 1.5  # smaller gains come from topic and language; such words get one s
 class Models:
     """Log-likelihood differences, toxic less ordinary: by pair of words, else by the second word."""
 
-    ids: dict[str, int]  # 0 is every word not listed
+    ids: dict[str, int]  # 0 is every word not listed; such words tell nothing
     pairs: np.ndarray  # sorted: first id times number of ids, plus second id
     pair_gain: np.ndarray
     word_gain: np.ndarray
@@ -59,48 +59,40 @@ def _count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([(*k, n) for k, n in counts.items()], columns=["first", "word", "toxic", "n"])
 
 
+def _gain(counts: list, shared: list, totals: list) -> Column:
+    """Log ratio of the classes' discounted counts, backed by SHARED counts in the ratio of ``shared``; 0 unless it is MARKED."""
+    p = [(F.greatest(counts[c] - DISCOUNT, F.lit(0.0)) + SHARED * shared[c] / (shared[0] + shared[1])) / totals[c] for c in (0, 1)]
+    return F.when(F.log(p[1] / p[0]) > MARKED, F.log(p[1] / p[0])).otherwise(0.0)
+
+
 def fit_models(texts: DataFrame) -> Models:
     """Both models from ``text`` and ``toxic`` (0 or 1). Pairs seen once count only as continuations.
 
-    The caller bounds the number of texts; the models are held by every task that scores.
+    Likelihoods are computed where the counts are. Only what can change a text's evidence is sent to the driver and from
+    there to every task: words that mark toxic text and pairs that do so more or less than their second word.
     """
     counted = texts.mapInPandas(_count_pairs, "first string, word string, toxic int, n long")
     toxic = F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)
     pairs = saved(counted.groupBy("first", "word").agg(F.sum(toxic).alias("n1"), F.sum(F.col("n") - toxic).alias("n0")),
                   "toxicity-pairs")
-
-    def per_word(column: str) -> pd.DataFrame:
-        return pairs.groupBy(column).agg(
-            *[F.sum(f"n{c}").alias(f"n{c}") for c in (0, 1)],
-            *[F.count(F.when(F.col(f"n{c}") > 0, 1)).alias(f"kinds{c}") for c in (0, 1)]).toPandas().set_index(column)
-
-    before, after = per_word("word"), per_word("first")
-    often = before.index[(before["n0"] + before["n1"] > 1).to_numpy()]
-    ids = {w: i for i, w in enumerate(sorted(often), 1)}
+    before = saved(pairs.groupBy("word").agg(F.sum(F.col("n0") + F.col("n1")).alias("seen"),
+                                             *[F.count(F.when(F.col(f"n{c}") > 0, 1)).alias(f"kinds{c}") for c in (0, 1)]), "toxicity-words")
+    totals = [max(n or 0, 1.0) for n in before.agg(F.sum("kinds0"), F.sum("kinds1")).first()]
+    words = before.where("seen > 1").select(
+        "word", _gain([F.col("kinds0"), F.col("kinds1")], [F.lit(t) for t in totals], totals).alias("word_gain"))
+    after = pairs.groupBy("first").agg(F.sum("n0").alias("after0"), F.sum("n1").alias("after1"))
+    seen = [F.col(f"after{c}") + SHARED * totals[c] / sum(totals) for c in (0, 1)]
+    pair_gain = _gain([F.col("n0"), F.col("n1")], [seen[0], seen[1] * F.exp("word_gain")], seen)
+    telling = (pairs.where("n0 + n1 > 1 AND first != ''").join(words, "word").join(after, "first")
+               .select("first", "word", "word_gain", pair_gain.alias("pair_gain")).where("pair_gain != word_gain").toPandas())
+    marked = words.where("word_gain > 0").toPandas()
+    ids = {w: i for i, w in enumerate(sorted({*marked["word"], *telling["word"], *telling["first"]}), 1)}
     size = len(ids) + 1
-
-    def by_id(frame: pd.DataFrame, column: str) -> np.ndarray:
-        return np.bincount([ids.get(w, 0) for w in frame.index], frame[column].to_numpy(float), size)
-
-    def gain(counts: list[np.ndarray], shared: list[np.ndarray], totals: list[np.ndarray]) -> np.ndarray:
-        """Log ratio of the classes' discounted counts, backed by SHARED counts in the ratio of ``shared``."""
-        p = [(np.maximum(counts[c] - DISCOUNT, 0) + SHARED * shared[c] / (shared[0] + shared[1])) / totals[c] for c in (0, 1)]
-        gains = np.log(p[1] / p[0])
-        return np.where(gains > MARKED, gains, 0.0)
-
-    kinds = [by_id(before, f"kinds{c}") for c in (0, 1)]
-    totals = [np.maximum(k.sum(), 1.0) for k in kinds]
-    word_gain = gain(kinds, totals, totals)
-    known = pairs.where("n0 + n1 > 1").toPandas()
-    first, word = (np.array([ids.get(w, 0) for w in known[k]], np.int64) for k in ("first", "word"))
-    keep = (word > 0) & (first > 0)
-    first, word, known = first[keep], word[keep], known[keep]
-    seen = [by_id(after, f"n{c}")[first] + SHARED * totals[c] / sum(totals) for c in (0, 1)]
-    expected = [seen[0], seen[1] * np.exp(word_gain[word])]
-    pair_gain = gain([known[f"n{c}"].to_numpy(float) for c in (0, 1)], expected, seen)
-    keys = first * size + word
+    word_gain = np.zeros(size)
+    word_gain[[ids[w] for w in marked["word"]]] = marked["word_gain"]
+    keys = np.array([ids[a] * size + ids[b] for a, b in zip(telling["first"], telling["word"])], np.int64)
     order = np.argsort(keys)
-    return Models(ids, np.r_[keys[order], np.int64(size) * size], np.r_[pair_gain[order], 0.0], word_gain)
+    return Models(ids, np.r_[keys[order], np.int64(size) * size], np.r_[telling["pair_gain"].to_numpy(float)[order], 0.0], word_gain)
 
 
 def fit_curve(evidence: np.ndarray, toxic: np.ndarray, toxic_share: float) -> tuple[float, float]:
