@@ -42,6 +42,24 @@ def shingle_hashes(text: str | None, words_each: int = 5) -> np.ndarray:
     return np.unique((total * FACTOR).view(np.int64))
 
 
+def bitmap(shingles: np.ndarray) -> bytes:
+    """A few bits for each shingle: those at its hash, modulo a power of two."""
+    bits = np.zeros(1 << max(6, (2 * len(shingles)).bit_length()), bool)
+    bits[shingles & (len(bits) - 1)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def most_shared(x: bytes, n_x: int, y: bytes, n_y: int) -> int:
+    """How many shingles two sets can share at most, by their bitmaps: a bit that only one has is a shingle that only it has."""
+    a, b = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
+    while len(a) != len(b):
+        if len(a) < len(b):
+            a, b = b, a
+            n_x, n_y = n_y, n_x
+        a = a[:len(a) // 2] | a[len(a) // 2:]
+    return min(n_x - int(np.bitwise_count(a & ~b).sum()), n_y - int(np.bitwise_count(b & ~a).sum()))
+
+
 def _common(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sets = [shingle_hashes(t) for t in batch["text"]]
@@ -64,7 +82,7 @@ def common_shingles(texts: DataFrame, max_rows: int = 500_000) -> tuple[np.ndarr
 
 
 def _prefixes(texts: DataFrame, percent: int) -> DataFrame:
-    """``id``, ``n`` (set size), ``set_hash`` and the first shingles (``prefix``) of each text."""
+    """``id``, ``n`` (set size), ``set_hash``, the first shingles (``prefix``) and the set's ``bitmap`` of each text."""
     shared = texts.sparkSession.sparkContext.broadcast(common_shingles(texts))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -79,10 +97,10 @@ def _prefixes(texts: DataFrame, percent: int) -> DataFrame:
                 if len(common) and n:
                     at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
                     order = shingles[np.argsort(np.where(common[at] == shingles, docs[at], 0), kind="stable")]
-                rows.append((key, n, xxh3_64_intdigest(shingles.tobytes()) >> 1, order[:first]))
-            yield pd.DataFrame(rows, columns=["id", "n", "set_hash", "prefix"])
+                rows.append((key, n, xxh3_64_intdigest(shingles.tobytes()) >> 1, order[:first], bitmap(shingles)))
+            yield pd.DataFrame(rows, columns=["id", "n", "set_hash", "prefix", "bitmap"])
 
-    return texts.mapInPandas(run, "id long, n long, set_hash long, prefix array<long>")
+    return texts.mapInPandas(run, "id long, n long, set_hash long, prefix array<long>, bitmap binary")
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -103,9 +121,19 @@ def _verify(percent: int):
     return run
 
 
-def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose texts are similar."""
-    pairs = saved(pairs, "near-pairs")
+def _possible(percent: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            shared = np.array([most_shared(*row) for row in zip(batch["map_a"], batch["n_a"], batch["map_b"], batch["n_b"])], np.int64)
+            yield batch.loc[100 * shared >= percent * (batch["n_a"] + batch["n_b"] - shared), ["a", "b"]]
+    return run
+
+
+def _links(pairs: DataFrame, texts: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose texts are similar. Whole sets are compared only where the bitmaps leave it open."""
+    pairs = saved(pairs, "near-candidates")
+    map_a, map_b = (maps.select(F.col("id").alias(s), F.col("n").alias(f"n_{s}"), F.col("bitmap").alias(f"map_{s}")) for s in "ab")
+    pairs = saved(pairs.join(map_a, "a").join(map_b, "b").mapInPandas(_possible(percent), "a long, b long").distinct(), "near-pairs")
 
     def sets(side: str) -> DataFrame:
         ids = small_side(pairs.select(F.col(side).alias("id")).distinct())
@@ -132,6 +160,7 @@ def link_similar(texts: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFr
     at least ``percent`` would, apart from ids with the same set.
     """
     prefixes = saved(_prefixes(texts, percent), "near-prefixes")
+    maps = prefixes.select("id", "n", "bitmap")
     heads = prefixes.where("n > 0").groupBy("n", "set_hash").agg(F.min("id").alias("same_as"))
     sizes = saved(prefixes.select("id", "n", "set_hash").join(heads, ["n", "set_hash"], "left")
                   .select("id", "n", F.coalesce("same_as", "id").alias("same_as")), "near-sizes")
@@ -155,7 +184,7 @@ def link_similar(texts: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFr
     hubs = hits.groupBy("shingle").agg(F.max(F.struct("central", (-F.col("id")).alias("minus"), "n")).alias("hub"))
     stars = (hits.join(hubs, "shingle").where((F.col("id") != -F.col("hub.minus")) & _similar_size("n", "hub.n", percent))
              .select(F.col("id").alias("a"), (-F.col("hub.minus")).alias("b")).distinct())
-    links = _links(stars, texts, percent)
+    links = _links(stars, texts, maps, percent)
     # Documents still apart: all but each shingle's largest component, against all of the shingle.
     apart = saved(_labelled(hits, links).select("shingle", "place", "id", "n", "component"), "near-apart")
     parts = apart.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("docs"))
@@ -173,7 +202,7 @@ def link_similar(texts: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFr
                     & _similar_size("of_a.n", "of_b.n", percent)
                     & (rest * (100 + percent) >= (F.col("of_a.n") + F.col("of_b.n")) * percent))
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    return sizes, links.unionByName(_links(pairs, texts, percent))
+    return sizes, links.unionByName(_links(pairs, texts, maps, percent))
 
 
 def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
