@@ -6,7 +6,7 @@ the last adds where each document goes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logvault.llm.common import saved, table
@@ -22,40 +22,44 @@ SHARDS = 16
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents less likely toxic than ``MAX_TOXICITY``."""
-    scored = score_toxicity(docs, table(spark, tables_dir, "labels"))
-    return scored.where(F.col("toxicity") < MAX_TOXICITY).select(docs.columns)
+    names = {c: f"column {i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    scored = score_toxicity(docs.withColumnsRenamed(names), table(spark, tables_dir, "labels"))
+    return scored.where(F.col("toxicity") < MAX_TOXICITY).drop("toxicity").toDF(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies, and every row without an id."""
-    others = near_copies(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others.distinct(), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies, the one with the smallest id; rows without an id only if all are."""
+    unnamed = F.shiftrightunsigned(F.xxhash64("text"), 2) + (1 << 62)  # greater than any id
+    key = F.coalesce(F.col("doc_id").cast("long"), unnamed)
+    groups = near_copies(docs.select(key.alias("doc_id"), "text"))
+    others = groups.where("doc_id != component_id").select(F.col("doc_id").alias("other")).distinct()
+    return docs.join(others, key == others["other"], "left_anti")
 
 
-def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without benchmark passages."""
-    leaks = find_leaks(docs, table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+def _same_row(docs: DataFrame, decided: DataFrame) -> Column:
+    """Whether an operator decided this for a row: its id and text agree."""
+    return docs["doc_id"].eqNullSafe(decided["doc_id"]) & F.xxhash64(docs["text"]).eqNullSafe(decided["text_hash"])
 
 
-def _joined(docs: DataFrame, decided: DataFrame) -> DataFrame:
-    """``docs`` with what an operator decided for each id and text."""
-    decided = decided.withColumnsRenamed({"doc_id": "_doc_id", "text_hash": "_text_hash"})
-    same = docs["doc_id"].eqNullSafe(decided["_doc_id"]) & F.xxhash64(docs["text"]).eqNullSafe(decided["_text_hash"])
-    return docs.join(decided, same).drop("_doc_id", "_text_hash")
+def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents without benchmark passages."""
+    leaks = find_leaks(docs, table(spark, tables_dir, "benchmark")).select("doc_id", "text_hash").distinct()
+    return docs.join(leaks, _same_row(docs, leaks), "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    repeats = mix_sources(docs).select("doc_id", "text_hash", "repeats").where("repeats > 0").distinct()
-    return _joined(docs, repeats).withColumn("_copy", F.explode(F.expr("sequence(1, repeats)"))).select(docs.columns)
+    repeats = mix_sources(docs.select("doc_id", "text", "source")).select("doc_id", "text_hash", "repeats").where("repeats > 0").distinct()
+    copies = repeats.select("doc_id", "text_hash", F.explode(F.expr("sequence(1, repeats)")))
+    return docs.alias("docs").join(copies, _same_row(docs, copies)).select("docs.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with their shard and their slot in it."""
-    docs = docs.withColumn("text", F.coalesce("text", F.lit("")))
-    places = assign_shards(docs, SHARDS).select("doc_id", "text_hash", "shard", "slot")
-    return _joined(docs.dropDuplicates(["doc_id", "text"]), places)
+    """Documents with their ``shard`` and their ``slot`` in it, instead of any such columns that they had."""
+    docs = docs.withColumn("text", F.coalesce("text", F.lit(""))).drop("shard", "slot")
+    places = assign_shards(docs.select("doc_id", "text"), SHARDS).select("doc_id", "text_hash", "shard", "slot")
+    once = docs.dropDuplicates(["doc_id", "text"])  # copies have a place each
+    return once.alias("docs").join(places, _same_row(once, places)).select("docs.*", "shard", "slot")
 
 
 STAGES = [
