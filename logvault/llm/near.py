@@ -62,9 +62,11 @@ def most_shared(x: bytes, n_x: int, y: bytes, n_y: int) -> int:
 
 def _common(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        sets = [shingle_hashes(t) for t in batch["text"]]
-        shingle, docs = np.unique(np.concatenate([*sets, np.empty(0, np.int64)]), return_counts=True)
-        yield pd.DataFrame({"shingle": shingle[docs > 2], "docs": docs[docs > 2]})
+        every = np.concatenate([*map(shingle_hashes, batch["text"]), np.empty(0, np.int64)])
+        every.sort()
+        third = every[2:][every[2:] == every[:-2]]  # the third and later copies
+        shingle, more = np.unique(third, return_counts=True)
+        yield pd.DataFrame({"shingle": shingle, "docs": more + 2})
 
 
 def common_shingles(texts: DataFrame, max_rows: int = 500_000) -> tuple[np.ndarray, np.ndarray]:
