@@ -178,6 +178,10 @@ class LakeLayout:
     def quality_reports(self) -> str:
         return self._join("audit", "quality", "reports")
 
+    @property
+    def manifests(self) -> str:
+        return self._join("audit", "manifests")
+
     @property
     def fingerprints(self) -> str:
         return self._join("audit", "fingerprints")

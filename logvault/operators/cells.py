@@ -145,7 +145,7 @@ def scan(cells: DataFrame, start: str | None = None, stop: str | None = None, pr
     selected = cells.where(key_in_range(start, stop))
     if prefix:
         selected = selected.where(F.col("row_key").startswith(prefix))
-    if columns:
+    if columns is not None:
         selected = only_columns(selected, columns)
     return current_cells(selected, spec)
 
@@ -177,6 +177,8 @@ def scan_limit(cells: DataFrame, n: int, start: str | None = None,
     if n < 0:
         raise ValueError("n must be >= 0")
     selected = cells.where(key_in_range(start, None))
+    if spec is not None:
+        selected = declared(selected, spec)
     keys = selected.select("row_key").distinct().orderBy("row_key").limit(n)
     keys = F.broadcast(keys) if n <= SMALL_KEY_SET else keys
     return current_cells(selected.join(keys, "row_key", "left_semi"), spec)

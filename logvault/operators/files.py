@@ -10,6 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logvault.functions import decoded_path
+
+# How Spark names the directory of rows without a partition value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 # Defaults of the storage policy: small-file threshold (one block), replication
 # factor, and the space and file-count quotas of a lake user.
 SMALL_FILE_BYTES = 134_217_728
@@ -24,7 +29,7 @@ def list_files(spark: SparkSession, root: str, with_content: bool = False) -> Da
     Without ``content`` the files are listed, not read.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    cols = ["path", "length", F.col("modificationTime").alias("modification_time")]
+    cols = [decoded_path("_metadata.file_path").alias("path"), "length", F.col("modificationTime").alias("modification_time")]
     return files.select(*cols, *(["content"] if with_content else []))
 
 
@@ -63,6 +68,12 @@ def partition_path(path: Column) -> Column:
     return F.when(F.size(parts) > 0, F.array_join(parts, "/"))
 
 
+def partition_value(path: Column, column: str) -> Column:
+    """The value in a path's ``column=`` directory, as rows hold it: unescaped, NULL for rows without a value."""
+    value = decoded_path(F.regexp_extract(path, f"/{column}=([^/]*)/", 1))
+    return F.when(path.rlike(f"/{column}=[^/]*/") & (value != NO_VALUE), value)
+
+
 def file_inventory(listing: DataFrame) -> DataFrame:
     """One row per data file: zone, team, partition, size and modification time."""
     p = F.col("path")

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logvault.functions import landing_date
-from logvault.model import APP_ATTRIBUTES
+from logvault.model import APP_ATTRIBUTES, APP_METRICS_SCHEMA
+from logvault.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, lookup_join
 from logvault.operators.rules import rejection_reason
 
 
@@ -20,10 +21,13 @@ def flag_count(flag: str) -> Column:
     return F.sum(F.col(flag).cast("int")).cast("long")
 
 
-def daily_app_metrics(enriched: DataFrame) -> DataFrame:
-    """One row per event date and application with volume, errors, latency and SLA breaches."""
+def daily_app_metrics(enriched: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """One row per event date and application with volume, errors, latency and SLA breaches.
+
+    ``keys`` are the columns to group by, by default with the application's attributes.
+    """
     return (enriched
-            .groupBy("event_date", "app_id", *APP_ATTRIBUTES)
+            .groupBy(*(keys or ["event_date", "app_id", *APP_ATTRIBUTES]))
             .agg(F.count(F.lit(1)).alias("event_count"),
                  flag_count("is_error").alias("error_count"),
                  flag_count("is_warning").alias("warning_count"),
@@ -33,6 +37,16 @@ def daily_app_metrics(enriched: DataFrame) -> DataFrame:
             .withColumn("error_rate", F.col("error_count") / F.col("event_count")))
 
 
+def with_current_attributes(metrics: DataFrame, apps: DataFrame,
+                            broadcast_max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+    """Metrics by date and application with the attributes that the lookup has now.
+
+    Events keep the attributes of the day they were processed. Grouping by those would split an
+    application's day in two once its owner changes.
+    """
+    return lookup_join(metrics, apps, "app_id", APP_ATTRIBUTES, broadcast_max_rows).select(*APP_METRICS_SCHEMA.fieldNames())
+
+
 def daily_team_metrics(enriched: DataFrame) -> DataFrame:
     """One row per event date and depositing team (the directory's team, not the owner)."""
     return (enriched

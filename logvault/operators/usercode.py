@@ -110,7 +110,8 @@ def reduce_by_key(lines: DataFrame, flat_map: Callable[[str], Iterable[str]],
                     continue
                 for word in flat_map(line):
                     partial[word] = combine(partial[word], 1) if word in partial else 1
-        yield pd.DataFrame({"word": list(partial.keys()), "count": list(partial.values())})
+        if partial:
+            yield pd.DataFrame({"word": list(partial.keys()), "count": list(partial.values())})
 
     def combine_runs(batches):
         open_key, acc = None, None

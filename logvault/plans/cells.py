@@ -17,7 +17,7 @@ from logvault.operators import indexes
 from logvault.operators.rules import valid_logs
 from logvault.plans.staging import table
 from logvault.session import workspace
-from logvault.sinks.keyed_store import KeyedStore
+from logvault.sinks.keyed import append_cells, append_new_rows, read_cells
 
 PUT_TABLES = {
     "application_events": ("event_puts", APPLICATION_EVENTS),
@@ -44,9 +44,19 @@ def cells_put(spark: SparkSession, tables_dir: str, version: int | None = None)
     """Store the incidents' puts older than ``version``, then upsert the rest as one batch."""
     all_puts = table(spark, tables_dir, "incident_puts")
     version = midpoint_version(all_puts) if version is None else version
-    store = KeyedStore(spark, LakeLayout(workspace(spark, "keyed")).keyed_table("incidents"), INCIDENTS)
-    store.replace(ops.retain_versions(all_puts.where(F.col("version") < version), INCIDENTS))
-    return store.put(all_puts.where(F.col("version") >= version))
+    path = LakeLayout(workspace(spark, "keyed")).keyed_table("incidents")
+    append_cells(ops.declared(all_puts.where(F.col("version") < version), INCIDENTS), path, INCIDENTS)
+    append_cells(all_puts.where(F.col("version") >= version), path, INCIDENTS)
+    return read_cells(spark, path, INCIDENTS)
+
+
+def open_incidents(spark: SparkSession, tables_dir: str, base_path: str = "/lake", version: int = 1_768_608_000_000) -> DataFrame:
+    """Incidents for applications and days with slow responses, stored in a new incidents table."""
+    from logvault.plans.logs import valid_rows
+    cells = indexes.incidents_of_slow_events(valid_rows(spark, tables_dir), table(spark, tables_dir, "app_reference"), base_path, version)
+    path = LakeLayout(workspace(spark, "keyed")).keyed_table("incidents")
+    append_new_rows(cells, path, INCIDENTS)
+    return read_cells(spark, path, INCIDENTS)
 
 
 def event_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,7 +190,7 @@ def event_index(spark: SparkSession, tables_dir: str, version: int = 1_768_608_0
 def lookup_by_request(spark: SparkSession, tables_dir: str, request_ids: list[str] | None = None) -> DataFrame:
     """Event cells of the given requests (default: those that incidents link to), by the stored index."""
     if request_ids is None:
-        asked = linked_event_keys(spark, tables_dir).select(F.split("row_key", "#", 4)[3].alias("request_id"))
+        asked = linked_event_keys(spark, tables_dir).select(F.get(F.split("row_key", "#", 4), F.lit(3)).alias("request_id"))
     else:
         asked = spark.createDataFrame([(r,) for r in request_ids], "request_id string")
     events = ops.declared(event_cells(spark, tables_dir), APPLICATION_EVENTS)

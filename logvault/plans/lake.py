@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logvault.catalog import tables as cat
-from logvault.functions import landing_parts, source_team
+from logvault.functions import decoded_path, landing_parts, source_team
 from logvault.model import AUDIT_INDEX, LakeLayout
 from logvault.operators import files
 from logvault.operators.cells import CELL_COLUMNS
-from logvault.plans import daily_job
-from logvault.plans.staging import land_tables, landed_lake, landing_days, table
+from logvault.plans import controls, daily_job
+from logvault.plans.staging import land_tables, landed_lake, landing_days, processed_lake, table
 from logvault.session import use_utc, workspace
 from logvault.sinks import land_raw_logs as land
 from logvault.sinks import write_single_file
-from logvault.sinks.keyed_store import KeyedStore
+from logvault.sinks.keyed import append_cells, read_cells
 from logvault.sources.raw import CSV_OPTIONS, parse_day
 
 
@@ -36,8 +36,7 @@ def lake_storage_usage(spark: SparkSession, tables_dir: str, listed_at=None) ->
 
 
 def file_fingerprints(spark: SparkSession, tables_dir: str, baseline_at=None, current_at=None) -> DataFrame:
-    """Digest raw files of two listings and class each path; the current digests are
-    written to the audit zone as the next run's baseline."""
+    """Digest raw files at one listing, then at a later one, and class each path by what the first run left in the audit zone."""
     files_df = table(spark, tables_dir, "lake_files")
     bounds = files_df.agg(F.min("listed_at"), F.max("listed_at")).first()
     baseline_at = baseline_at if baseline_at is not None else bounds[0]
@@ -45,8 +44,8 @@ def file_fingerprints(spark: SparkSession, tables_dir: str, baseline_at=None, cu
     old = files.digests(files_df.where(F.col("listed_at") == F.lit(baseline_at)))
     new = files.digests(files_df.where(F.col("listed_at") == F.lit(current_at)))
     path = LakeLayout(workspace(spark, "audit")).fingerprints
-    new.write.mode("overwrite").parquet(path)
-    return files.compare_fingerprints(old, spark.read.parquet(path))
+    controls.compare_with_last(old, path)
+    return controls.compare_with_last(new, path)
 
 
 def land_raw_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +56,7 @@ def land_raw_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
         "event_ts STRING, app_id STRING, env STRING, level STRING, status_code STRING, "
         "response_time_ms STRING, request_id STRING, message STRING")
         .csv(LakeLayout(base).raw_day_glob("*", "*", "*")))
-    path = F.col("_metadata.file_path")
+    path = decoded_path("_metadata.file_path")
     year, month, day = landing_parts(path)
     return raw.select("*", source_team(path).alias("source_team"), year.alias("year"), month.alias("month"),
                       day.alias("day"))
@@ -85,6 +84,22 @@ def audit_row_count_check(spark: SparkSession, tables_dir: str, run_time: str =
     return spark.table(checks).where(F.col("check_date") == run_date)
 
 
+def lake_control_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The audit checks of a lake after its daily runs and controls, the last day's controls in a run of their own."""
+    base = land_tables(spark, tables_dir, workspace(spark, "controlled-lake"))
+    cat.append_audit_checks(table(spark, tables_dir, "audit_checks"), LakeLayout(base).audit_checks)
+    days = landing_days(table(spark, tables_dir, "app_logs"))
+    daily_job.run_daily_job(spark, base, days)
+    for run in filter(None, (days[:-1], days[-1:])):
+        controls.run_controls(spark, base, run)
+    return cat.read_audit_checks(spark, LakeLayout(base).audit_checks)
+
+
+def lake_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, files and bytes of every partition that the daily job wrote for all landing days."""
+    return controls.take_manifest(spark, processed_lake(spark, tables_dir))
+
+
 def _database(spark: SparkSession) -> str:
     from logvault.plans.catalog import lake_database
     return lake_database(spark)
@@ -101,8 +116,9 @@ def record_audit_evidence(spark: SparkSession, tables_dir: str, day=None, fmt: s
     result = daily_job.run_daily_job(spark, base, [day], fmt)
     metrics = daily_job.read_app_metrics(spark, base, fmt)
     cells = audit_evidence_cells(metrics, result, base, fmt, run_id, application_id, version)
-    store = KeyedStore(spark, LakeLayout(base).keyed_table("audit_index"), AUDIT_INDEX)
-    return store.put(cells).where(F.col("row_key").endswith(f"#{run_id}")).select(*CELL_COLUMNS)
+    path = LakeLayout(base).keyed_table("audit_index")
+    append_cells(cells, path, AUDIT_INDEX)
+    return read_cells(spark, path, AUDIT_INDEX).where(F.col("row_key").endswith(f"#{run_id}")).select(*CELL_COLUMNS)
 
 
 def reprocess_late_logs(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:

@@ -51,9 +51,16 @@ def write_dataset(df: DataFrame, path: str, fmt: str, partition_by: list[str] |
 def replace_partitions(df: DataFrame, path: str, fmt: str, first: str, values: list, partition_by: list[str]) -> None:
     """Replace everything stored under each of ``values`` of the first partition column.
 
-    What the value's rows no longer contain goes too, also if there are no rows left.
+    Values that have nothing stored yet, as on every first run of a day, are appended in one write. The others are
+    overwritten one by one, so that what their rows no longer contain goes too, also if there are no rows left.
     """
-    for value in values:
+    sc = df.sparkSession.sparkContext
+    new_path = sc._jvm.org.apache.hadoop.fs.Path
+    fs = new_path(path).getFileSystem(sc._jsc.hadoopConfiguration())
+    stored = [v for v in values if fs.exists(new_path(f"{path}/{first}={v}"))]
+    if len(stored) < len(values):
+        write_dataset(df.where(~F.col(first).isin(stored)) if stored else df, path, fmt, [first, *partition_by], mode="append")
+    for value in stored:
         rows = df.where(F.col(first) == F.lit(value)).drop(first)
         write_dataset(rows, f"{path}/{first}={value}", fmt, partition_by)
 

@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame
 
 from logvault.functions import landing_parts, source_team
 from logvault.model import LOG_COLUMNS, LakeLayout
-
-# How Spark names the folder of rows without a partition value.
-NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+from logvault.operators.files import NO_VALUE
 
 # CSV dialect used for writing: RFC 4180 quoting, header line, no trimming, NULL as
 # an empty field, an empty string as "".
