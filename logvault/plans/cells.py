@@ -16,8 +16,10 @@ from logvault.operators import cells as ops
 from logvault.operators import indexes
 from logvault.operators.rules import valid_logs
 from logvault.plans.staging import table
-from logvault.session import workspace
-from logvault.sinks.keyed import append_cells, append_new_rows, read_cells
+from logvault.session import checkpoint_root, workspace
+from logvault.sinks.keyed import append_cells, append_new_rows, grow_request_index, read_cells
+
+_REQUEST_INDEXES: dict = {}  # path and state of the events indexed, by working folder and tables
 
 PUT_TABLES = {
     "application_events": ("event_puts", APPLICATION_EVENTS),
@@ -159,9 +161,20 @@ def incidents_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rekey_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The request-id index, written range-partitioned and sorted by its key, read back."""
-    index = indexes.rekey_index(event_cells(spark, tables_dir))
     path = LakeLayout(workspace(spark, "keyed")).keyed_table("application_events_by_request")
-    index.repartitionByRange("index_key").sortWithinPartitions("index_key").write.parquet(path)
+    grow_request_index(event_cells(spark, tables_dir), path)
+    return spark.read.parquet(path)
+
+
+def request_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The session's stored request index, grown first if the events have changed since it was last read."""
+    cells, key = event_cells(spark, tables_dir), (checkpoint_root(spark), tables_dir)
+    state = tuple(cells.agg(F.count(F.lit(1)), F.max("_metadata.file_modification_time")).first())
+    path, seen = _REQUEST_INDEXES.get(key, (None, None))
+    path = path or LakeLayout(workspace(spark, "keyed")).keyed_table("application_events_by_request")
+    if seen != state:
+        grow_request_index(cells, path)
+        _REQUEST_INDEXES[key] = path, state
     return spark.read.parquet(path)
 
 
@@ -194,4 +207,4 @@ def lookup_by_request(spark: SparkSession, tables_dir: str, request_ids: list[st
     else:
         asked = spark.createDataFrame([(r,) for r in request_ids], "request_id string")
     events = ops.declared(event_cells(spark, tables_dir), APPLICATION_EVENTS)
-    return indexes.lookup_by_request(rekey_index(spark, tables_dir), events, asked)
+    return indexes.lookup_by_request(request_index(spark, tables_dir), events, asked)

@@ -23,6 +23,11 @@ def parse_pairs(text_lines: DataFrame, key: str = "word", value: str = "count")
                              F.split_part("value", F.lit("\t"), F.lit(2)).cast("long").alias(value))
 
 
+def with_key(text_lines: DataFrame) -> DataFrame:
+    """'key<TAB>value' lines with their key beside them."""
+    return text_lines.select(F.split_part("value", F.lit("\t"), F.lit(1)).alias("key"), "value")
+
+
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of ASCII-white-space separated words, written as Parquet (replacing) and read back."""
     path = workspace(spark, "word-count")
@@ -60,12 +65,16 @@ def reduce_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pipe_map_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ship the example mapper and reducer, run map, shuffle and sort, reduce; write text."""
+    """Ship the example mapper and reducer, run map, combine, shuffle and sort, reduce; write text.
+
+    The reducer's sums can be summed again, so it also combines each task's pairs: however common a word is, it crosses the
+    shuffle once for each task.
+    """
     mapper = usercode.ship_script(spark, WORDCOUNT_MAPPER)
     reducer = usercode.ship_script(spark, WORDCOUNT_REDUCER)
     mapped = usercode.pipe_through(lines(spark, tables_dir), mapper)
-    keyed = mapped.select(F.split_part("value", F.lit("\t"), F.lit(1)).alias("key"), "value")
-    reduced = usercode.pipe_through(usercode.shuffle_sorted(keyed), reducer)
+    combined = usercode.pipe_through(with_key(mapped).sortWithinPartitions(F.col("key").cast("binary")), reducer)
+    reduced = usercode.pipe_through(usercode.shuffle_sorted(with_key(combined)), reducer)
     path = workspace(spark, "pipe-map-reduce")
     reduced.write.mode("errorifexists").text(path)
     return parse_pairs(spark.read.text(path))
