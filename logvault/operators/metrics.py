@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logvault.functions import landing_date
+from logvault.functions import iso_timestamp, landing_date
 from logvault.model import APP_ATTRIBUTES, APP_METRICS_SCHEMA
-from logvault.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, lookup_join
+from logvault.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, bounded_broadcast, lookup_join
 from logvault.operators.rules import rejection_reason
 
 
@@ -154,6 +154,26 @@ def metrics_restatements(valid: DataFrame) -> DataFrame:
         (F.col("errors") / F.col("events")).alias("final_error_rate"))
 
 
+def silent_periods(logs: DataFrame, apps: DataFrame) -> DataFrame:
+    """Every unbroken run of whole hours in which a registered application logged nothing.
+
+    The hours run from the earliest landing day to the end of the latest. Each application's hours are first reduced to the
+    distinct ones, so what a window sees grows with the calendar, not with the logs.
+    """
+    days = logs.agg(F.min(landing_date("source_file")).alias("first"), F.max(landing_date("source_file")).alias("last")).first()
+    start, stop = (F.unix_date(F.lit(day).cast("date")).cast("long") * 24 for day in days)
+    stop = stop + 24
+    registered = apps.where("app_id IS NOT NULL").select("app_id").distinct()
+    hour = F.floor(F.unix_seconds(iso_timestamp("event_ts")) / 3600)
+    heard = (logs.select("app_id", hour.alias("hour")).where((F.col("hour") >= start) & (F.col("hour") < stop)).distinct()
+             .join(bounded_broadcast(registered), "app_id", "left_semi"))
+    ends = registered.select("app_id", F.explode(F.array(start - 1, stop)).alias("hour"))  # heard just before and after
+    following = F.lead("hour").over(Window.partitionBy("app_id").orderBy("hour"))
+    gaps = heard.unionByName(ends).select("app_id", (F.col("hour") + 1).alias("from"), following.alias("until")).where("until > from")
+    return gaps.select("app_id", F.timestamp_seconds(F.col("from") * 3600).alias("silent_from"),
+                       F.timestamp_seconds(F.col("until") * 3600).alias("silent_until"), (F.col("until") - F.col("from")).alias("silent_hours"))
+
+
 def evidence_gaps(valid: DataFrame, audit_puts: DataFrame) -> DataFrame:
     """Application days with valid rows but no recorded output path of the metrics control."""
     written = valid.groupBy("event_date", "app_id").agg(F.max(landing_date("source_file")).alias("last_landing_date"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logvault.functions import iso_timestamp
 from logvault.operators.joins import bounded_broadcast
 from logvault.operators.rules import REJECTION_REASONS, STRICT_RULES, is_valid, rejection_reason
 
@@ -145,3 +146,15 @@ def error_rate_report(metrics: DataFrame, date: str) -> DataFrame:
                     "event_count", "error_count",
                     F.round(F.col("error_rate") * 100, 2).alias("error_rate_percent"),
                     "sla_breach_count"))
+
+
+def error_signatures(logs: DataFrame) -> DataFrame:
+    """Kinds of ERROR per application, with how often and when they occurred.
+
+    A kind is the message's first line with every number masked, so errors that differ in ids, times or stack traces are one.
+    """
+    first_line = F.regexp_extract("message", r"\A[^\n\r]*", 0)
+    return (logs.where(F.col("level") == "ERROR")
+            .groupBy("app_id", F.regexp_replace(first_line, "[0-9]+", "#").alias("signature"))
+            .agg(F.count(F.lit(1)).alias("error_count"), F.min(iso_timestamp("event_ts")).alias("first_seen"),
+                 F.max(iso_timestamp("event_ts")).alias("last_seen")))

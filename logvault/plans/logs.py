@@ -125,6 +125,16 @@ def sum_and_mean(spark: SparkSession, tables_dir: str, key: str = "app_id",
     return reports.sum_and_mean(enriched_rows(spark, tables_dir), key, value)
 
 
+def error_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return reports.error_signatures(table(spark, tables_dir, "app_logs"))
+
+
+def silent_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return metric_ops.silent_periods(table(spark, tables_dir, "app_logs"), table(spark, tables_dir, "app_reference"))
+
+
 def top_errors(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return reports.top_errors(enriched_rows(spark, tables_dir), k)
 
