@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logvault.functions import iso_timestamp
+from logvault.functions import iso_timestamp, landing_date
+from logvault.model import LOG_COLUMNS
 from logvault.operators.joins import bounded_broadcast
 from logvault.operators.rules import REJECTION_REASONS, STRICT_RULES, is_valid, rejection_reason
 
@@ -158,3 +159,19 @@ def error_signatures(logs: DataFrame) -> DataFrame:
             .groupBy("app_id", F.regexp_replace(first_line, "[0-9]+", "#").alias("signature"))
             .agg(F.count(F.lit(1)).alias("error_count"), F.min(iso_timestamp("event_ts")).alias("first_seen"),
                  F.max(iso_timestamp("event_ts")).alias("last_seen")))
+
+
+def redelivered_rows(logs: DataFrame) -> DataFrame:
+    """Per raw file, how many of its rows had already been delivered, by the same or another file.
+
+    Rows equal in all log columns are copies if they have a request id. The one in the file that landed first is the original. Only
+    digests of rows are shuffled, combined first, and originals are counted for each file, so no set of copies is gathered.
+    """
+    row = F.sha2(F.to_json(F.struct(*LOG_COLUMNS)), 256)
+    place = F.struct(landing_date("source_file").alias("day"), "source_file")
+    originals = (logs.where("request_id IS NOT NULL").groupBy(row.alias("row")).agg(F.min(place).alias("first"))
+                 .groupBy(F.col("first.source_file").alias("source_file")).agg(F.count(F.lit(1)).alias("originals")))
+    files = logs.groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count"), F.count("request_id").alias("with_id"))
+    again = F.col("with_id") - F.coalesce("originals", F.lit(0))
+    return (files.join(originals, "source_file", "left")
+            .select("source_file", "row_count", again.alias("redelivered_count"), (again / F.col("row_count")).alias("redelivered_share")))

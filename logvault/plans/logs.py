@@ -130,6 +130,10 @@ def error_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.error_signatures(table(spark, tables_dir, "app_logs"))
 
 
+def redelivered_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.redelivered_rows(table(spark, tables_dir, "app_logs"))
+
+
 def silent_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return metric_ops.silent_periods(table(spark, tables_dir, "app_logs"), table(spark, tables_dir, "app_reference"))
