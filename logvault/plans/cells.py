@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logvault.model import APPLICATION_EVENTS, AUDIT_INDEX, INCIDENTS, LakeLayout
+from logvault.model import APP_ATTRIBUTES, APPLICATION_EVENTS, AUDIT_INDEX, INCIDENTS, LakeLayout
 from logvault.operators import cells as ops
 from logvault.operators import indexes
 from logvault.operators.rules import valid_logs
 from logvault.plans.staging import table
-from logvault.session import checkpoint_root, workspace
+from logvault.session import checkpoint_root, use_utc, workspace
 from logvault.sinks.keyed import append_cells, append_new_rows, grow_request_index, read_cells
 
 _REQUEST_INDEXES: dict = {}  # path and state of the events indexed, by working folder and tables
@@ -143,6 +143,18 @@ def incident_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return indexes.incident_state(table(spark, tables_dir, "incident_puts"))
 
 
+def incident_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events, errors, SLA breaches and worst latency of each incident's application while the incident lasted."""
+    from logvault.operators.enrich import enrich_logs
+    use_utc(spark)
+    # One row an application, so that repeated lookup rows repeat no event; a breach of any copy's SLA is one.
+    apps = table(spark, tables_dir, "app_reference").groupBy("app_id").agg(*(F.max(c).alias(c) for c in APP_ATTRIBUTES))
+    sla = table(spark, tables_dir, "app_sla").groupBy("app_id").agg(
+        F.min("max_response_time_ms").alias("max_response_time_ms"), F.max("sla_level").alias("sla_level"))
+    valid = valid_logs(enrich_logs(table(spark, tables_dir, "app_logs"), apps, sla))
+    return indexes.incident_impact(table(spark, tables_dir, "incident_puts"), valid)
+
+
 def incident_resolution_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return indexes.incident_resolution_time(table(spark, tables_dir, "incident_puts"))
 
