@@ -6,7 +6,6 @@ from logvault.sources.raw import (
     read_csv_inferred,
     read_dataset,
     read_raw_logs,
-    read_text_lines,
 )
 
 __all__ = [
@@ -15,5 +14,4 @@ __all__ = [
     "read_csv_inferred",
     "read_dataset",
     "read_raw_logs",
-    "read_text_lines",
 ]

@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logvault.functions import decoded_path
@@ -84,11 +83,6 @@ def read_csv_inferred(spark: SparkSession, path, sampling_ratio: float = 1.0) ->
             .csv(path))
 
 
-def read_text_lines(spark: SparkSession, path) -> DataFrame:
-    """One row per line of the text files under ``path``, in column ``value``."""
-    return spark.read.option("recursiveFileLookup", "true").text(path)
-
-
 def read_dataset(spark: SparkSession, path: str, fmt: str, schema: StructType | None = None) -> DataFrame:
     """A written dataset; a schema naming the partition columns fixes their types."""
     reader = spark.read.format(fmt)
