@@ -170,6 +170,10 @@ class LakeLayout:
     def archive_logs(self) -> str:
         return self._join("archive", "application_logs")
 
+    @property
+    def archive_index(self) -> str:
+        return self._join("archive", "file_index")
+
     @property
     def audit_checks(self) -> str:
         return self._join("audit", "hive", "checks")

@@ -11,7 +11,7 @@ from logvault.functions import decoded_path, landing_parts, source_team
 from logvault.model import AUDIT_INDEX, LakeLayout
 from logvault.operators import files
 from logvault.operators.cells import CELL_COLUMNS
-from logvault.plans import controls, daily_job
+from logvault.plans import archive, controls, daily_job
 from logvault.plans.staging import land_tables, landed_lake, landing_days, processed_lake, table
 from logvault.session import use_utc, workspace
 from logvault.sinks import land_raw_logs as land
@@ -64,11 +64,25 @@ def land_raw_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_logs(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
     """Archive landing days before the cutoff (default: the last landing day) and reconcile."""
-    from logvault.plans.archive import archive_raw_days
     base = landed_lake(spark, tables_dir)
     if cutoff is None:
         cutoff = landing_days(table(spark, tables_dir, "app_logs"))[-1]
-    return archive_raw_days(spark, base, cutoff)
+    return archive.archive_raw_days(spark, base, cutoff)
+
+
+def archive_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all landing days and index which files hold an application's events of a date."""
+    base = workspace(spark, "archive")
+    archive.archive_rows(table(spark, tables_dir, "app_logs"), base)
+    archive.index_archive(spark, base)
+    return archive.read_file_index(spark, base)
+
+
+def restore_archived_logs(spark: SparkSession, tables_dir: str, first_day=None, last_day=None) -> DataFrame:
+    """Archive all landing days, restore the raw files of a range of them (default: all) and read those back."""
+    base = workspace(spark, "archive")
+    archive.archive_rows(table(spark, tables_dir, "app_logs"), base)
+    return archive.restore_raw_logs(spark, base, workspace(spark, "restored"), first_day, last_day)
 
 
 def audit_row_count_check(spark: SparkSession, tables_dir: str, run_time: str = "2026-01-26T02:00:00Z",

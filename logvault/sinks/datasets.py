@@ -23,7 +23,8 @@ def check_format(fmt: str) -> str:
 
 def write_dataset(df: DataFrame, path: str, fmt: str, partition_by: list[str] | None = None,
                   mode: str = "overwrite", overwrite: str = "static",
-                  one_file_per_partition: bool = False, max_records_per_file: int | None = None) -> None:
+                  one_file_per_partition: bool = False, max_records_per_file: int | None = None,
+                  sort_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet or ORC.
 
     ``overwrite="dynamic"`` replaces only the partition directories that receive
@@ -38,6 +39,8 @@ def write_dataset(df: DataFrame, path: str, fmt: str, partition_by: list[str] |
             df = df.repartition(df.sparkSession.sparkContext.defaultParallelism, *partition_by)
         else:
             df = df.hint("rebalance", *partition_by)
+    if sort_by:  # files are sorted by these columns
+        df = df.sortWithinPartitions(*partition_by, *sort_by)
     writer = df.write.mode(mode).format(fmt).option("compression", "zstd" if fmt == "parquet" else "zlib")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -48,7 +51,8 @@ def write_dataset(df: DataFrame, path: str, fmt: str, partition_by: list[str] |
     writer.save(path)
 
 
-def replace_partitions(df: DataFrame, path: str, fmt: str, first: str, values: list, partition_by: list[str]) -> None:
+def replace_partitions(df: DataFrame, path: str, fmt: str, first: str, values: list, partition_by: list[str],
+                       sort_by: list[str] | None = None) -> None:
     """Replace everything stored under each of ``values`` of the first partition column.
 
     Values that have nothing stored yet, as on every first run of a day, are appended in one write. The others are
@@ -59,10 +63,11 @@ def replace_partitions(df: DataFrame, path: str, fmt: str, first: str, values: l
     fs = new_path(path).getFileSystem(sc._jsc.hadoopConfiguration())
     stored = [v for v in values if fs.exists(new_path(f"{path}/{first}={v}"))]
     if len(stored) < len(values):
-        write_dataset(df.where(~F.col(first).isin(stored)) if stored else df, path, fmt, [first, *partition_by], mode="append")
+        write_dataset(df.where(~F.col(first).isin(stored)) if stored else df, path, fmt, [first, *partition_by], mode="append",
+                      sort_by=sort_by)
     for value in stored:
         rows = df.where(F.col(first) == F.lit(value)).drop(first)
-        write_dataset(rows, f"{path}/{first}={value}", fmt, partition_by)
+        write_dataset(rows, f"{path}/{first}={value}", fmt, partition_by, sort_by=sort_by)
 
 
 def write_single_file(df: DataFrame, path: str, fmt: str = "parquet") -> None:
