@@ -2,8 +2,9 @@ r"""Find personal data, by patterns and by the words that stand before it.
 
 Strict patterns find e-mail addresses, IP addresses, payment cards and phone numbers. These
 seeds induce lexical patterns: the word before an identifier. Words that mostly stand before
-known identifiers are trusted, what else stands behind trusted words is trusted in turn, and
-identifiers of unknown form that gain enough trust are reported too, with kind ``id``.
+known identifiers are trusted, and so is what else stands behind them. The form of such values is a
+pattern in turn, which leads to values of the same form behind other words. Values of unknown kind that
+gain enough trust are reported too, with kind ``id``.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from logvault.llm.common import saved, table
+from logvault.llm.common import ASCII_SPACE, saved, table
 
 # Each pattern starts only where a run of its first characters starts (or the match before it ended),
 # and repeats without going back, so that long runs cost no more than their length.
@@ -29,7 +30,9 @@ PATTERNS = {
 }
 KINDS = list(PATTERNS)
 NEEDS = {"email": "@", "phone": "+"}
-CONTEXT_CHARS = 64
+CONTEXT_CHARS = 64  # a longer word before a value counts by its end
+LAST_WORD = r"([^\x20\x09-\x0D]++)[\x20\x09-\x0D]*+$"
+RUN_WITH_DIGIT = "(?<![A-Za-z])[A-Za-z]*+[0-9][0-9A-Za-z]*+"
 
 
 def _hits(text: Column, kind: str) -> Column:
@@ -39,7 +42,7 @@ def _hits(text: Column, kind: str) -> Column:
                          F.split(text, PATTERNS[kind], -1).alias("gap"))
     hits = F.transform(F.filter(pairs, lambda x: x["value"].isNotNull()), lambda x, i: F.struct(
         F.lit(KINDS.index(kind)).alias("kind"), i.alias("nth"), F.length(x["gap"]).alias("skip"),
-        F.right(x["gap"], F.lit(CONTEXT_CHARS)).alias("context"), x["value"].alias("value")))
+        F.right(F.rtrim(x["gap"], F.lit(ASCII_SPACE)), F.lit(CONTEXT_CHARS)).alias("context"), x["value"].alias("value")))
     some = F.contains(text, F.lit(NEEDS[kind])) if kind in NEEDS else text.rlike("[0-9]" if kind != "id" else "[0-9@]")
     return F.when(some, hits).otherwise(F.array().cast(
         "array<struct<kind:int,nth:int,skip:int,context:string,value:string>>"))
@@ -62,20 +65,28 @@ def _valid(kind: Column, value: Column) -> Column:
             .otherwise(False))
 
 
-def score_patterns(found: DataFrame, rounds: int = 3, prior: float = 2.0) -> DataFrame:
-    """Trust in each unknown value, from a graph of contexts and the values behind them.
+def value_form(value: Column) -> Column:
+    """What values of one make have in common: length, cases of letters, and everything but the runs with digits."""
+    cases = F.concat(F.when(value.rlike("[a-z]"), "a").otherwise(""), F.when(value.rlike("[A-Z]"), "A").otherwise(""))
+    return F.concat_ws(" ", F.length(value), cases, F.regexp_replace(value, RUN_WITH_DIGIT, "0"))
 
-    ``found`` has ``context``, ``value`` and ``seed`` (true for known identifiers). A context is as good as the
-    mean trust of its different values, with ``prior`` untrusted ones added; a value is as good as the mean of
-    its contexts. Seeds keep trust 1. Each round is two aggregations. Returns ``value`` and ``trust``.
+
+def score_patterns(found: DataFrame, rounds: int = 8, prior: float = 2.0) -> DataFrame:
+    """Trust in each unknown value, from a graph of patterns and the values that match them.
+
+    ``found`` has ``pattern``, ``value`` and ``seed`` (true for known identifiers). A pattern is as good as the mean trust of its
+    different values. A value is as good as the mean of its patterns, where a pattern with n other values weighs n / (n + ``prior``), and
+    weights below 1 in all leave the rest untrusted. Seeds keep trust 1. Each round is two aggregations. Returns ``value`` and ``trust``.
     """
-    edges = saved(found.groupBy("context", "value").agg(F.max("seed").alias("seed")), "personal-edges")
+    edges = saved(found.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "personal-edges")
     values = edges.groupBy("value").agg(F.max("seed").cast("double").alias("trust"))
+    others = F.count(F.lit(1)) - 1
     for _ in range(rounds):
-        contexts = (edges.join(values, "value").groupBy("context")
-                    .agg((F.sum("trust") / (F.count(F.lit(1)) + prior)).alias("good")))
-        values = saved(edges.join(contexts, "context").groupBy("value")
-                       .agg(F.when(F.max("seed"), 1.0).otherwise(F.avg("good")).alias("trust")), "personal-trust")
+        patterns = (edges.join(values, "value").groupBy("pattern")
+                    .agg(F.avg("trust").alias("good"), (others / (others + prior)).alias("weight")))
+        trust = F.sum(F.col("good") * F.col("weight")) / F.greatest(F.lit(1.0), F.sum("weight"))
+        values = saved(edges.join(patterns, "pattern").groupBy("value")
+                       .agg(F.when(F.max("seed"), 1.0).otherwise(trust).alias("trust")), "personal-trust")
     return values.join(edges.where("NOT seed").select("value").distinct(), "value", "left_semi")
 
 
@@ -83,7 +94,7 @@ def find_personal_data(docs: DataFrame, min_trust: float = 0.6, min_id_chars: in
     """One row for each piece of personal data: ``doc_id``, ``text_hash``, ``kind``, ``start``, ``end``, ``value``.
 
     Positions count code points from 0, ``end`` is exclusive. Kinds ``email``, ``ip``, ``card`` and ``phone`` are
-    the patterns' matches that pass their checks; ``id`` are values of at least ``min_id_chars`` that their contexts
+    the patterns' matches that pass their checks; ``id`` are values of at least ``min_id_chars`` that their patterns
     reveal and that overlap no other match. NULL and empty texts have none. Rows that repeat both ``doc_id`` and text
     count once, and a NULL ``doc_id`` is a value like others.
     """
@@ -95,8 +106,10 @@ def find_personal_data(docs: DataFrame, min_trust: float = 0.6, min_id_chars: in
     in_text = Window.partitionBy("doc_id", "text_hash", "kind").orderBy("nth")
     placed = rows.withColumn("end", F.sum(F.col("skip") + F.length("value")).over(in_text))
     placed = placed.withColumn("start", F.col("end") - F.length("value"))
+    # Behind another value, that one's last word is the word before.
+    placed = placed.withColumn("context", F.when(F.col("context") != "", F.col("context")).otherwise(F.lag("value").over(in_text)))
     known = _valid(F.col("kind"), F.col("value"))
-    word = F.lower(F.regexp_extract("context", r"([^\x20\x09-\x0D]++)[\x20\x09-\x0D]*+$", 1))
+    word = F.translate(F.lower(F.regexp_extract(F.coalesce("context", F.lit("")), LAST_WORD, 1)), "123456789", "000000000")
     spans = saved(placed.where(known | (F.col("kind") == KINDS.index("id")))
                   .select("doc_id", "text_hash", "kind", "start", "end", "value", word.alias("context")), "personal-spans")
     # An unknown token counts only where no known match touches it.
@@ -109,7 +122,9 @@ def find_personal_data(docs: DataFrame, min_trust: float = 0.6, min_id_chars: in
                             & (F.col("after").isNull() | (F.col("after") >= F.col("end")))))
             .drop("before", "after"))
     free = saved(free, "personal-free")
-    trust = score_patterns(free.where("context != ''").select("context", "value", known.alias("seed")))
+    form = F.when(~known, F.concat(F.lit("form "), value_form(F.col("value"))))
+    before = F.when(F.col("context") != "", F.concat(F.lit("before "), F.col("context")))
+    trust = score_patterns(free.select(F.explode(F.array_compact(F.array(before, form))).alias("pattern"), "value", known.alias("seed")))
     trusted = trust.where(F.col("trust") >= min_trust).select("value")
     found = free.where(known).unionByName(free.where(~known).join(trusted, "value", "left_semi"))
     names = reduce(lambda c, k: c.when(F.col("kind") == KINDS.index(k), k), KINDS, F)
