@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from logvault.llm.common import ascii_lower, saved, table
 
 RUNS = "run long, remainders binary, counts binary"
+FILTER_ROWS = 1 << 21  # a task with more rows fills several filters
 
 
 def _runs(quotients: np.ndarray, remainders: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
@@ -34,14 +35,23 @@ def _runs(quotients: np.ndarray, remainders: np.ndarray, counts: np.ndarray) ->
     })
 
 
-def _fill(quotient_bits: int):
+def _fill(quotient_bits: int, filter_rows: int = FILTER_ROWS):
+    shift = np.uint64(64 - quotient_bits)
+
+    def filled(held: list[np.ndarray]) -> pd.DataFrame:
+        prints = np.concatenate(held).view(np.uint64)
+        return _runs(prints >> shift, prints & ((np.uint64(1) << shift) - np.uint64(1)), np.ones(len(prints), np.int64))
+
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shift = np.uint64(64 - quotient_bits)
+        held: list[np.ndarray] = []
         for batch in batches:
-            prints = batch["fingerprint"].to_numpy(np.int64).view(np.uint64)
-            if len(prints):
-                yield _runs(prints >> shift, prints & ((np.uint64(1) << shift) - np.uint64(1)),
-                            np.ones(len(prints), np.int64))
+            if len(batch):
+                held.append(batch["fingerprint"].to_numpy(np.int64))
+            if sum(map(len, held)) >= filter_rows:
+                yield filled(held)
+                held = []
+        if held:
+            yield filled(held)
     return fill
 
 

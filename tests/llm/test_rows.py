@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 import brute
 from llm_tables import texts, tuples
-from logvault.llm.copies import find_copies
+from logvault.llm.copies import _fill, _merge, _repeated, find_copies
 from logvault.llm.lines import drop_repeated_lines
 from logvault.llm.mixing import mix_sources
 from logvault.llm.shards import CELLS, assign_shards, deal
@@ -89,3 +91,15 @@ def test_mix_is_the_same_again(odd_docs):
 def test_no_rows(no_docs):
     for operator in (drop_repeated_lines, find_copies, assign_shards, mix_sources):
         assert operator(no_docs).count() == 0
+
+
+def test_quotient_filter_holds_all_batches_of_a_task():
+    prints = np.random.default_rng(3).integers(-50, 50, 1000) << 56
+    batches = [pd.DataFrame({"fingerprint": part}) for part in np.split(prints, 10)]
+    for rows, filters in ((10**6, 1), (250, 4)):
+        found = list(_fill(3, rows)(iter([*batches, batches[0][:0]])))
+        merged = pd.concat([_merge(runs) for _, runs in pd.concat(found).groupby("run")])
+        assert len(found) == filters and len(merged) == merged["run"].nunique()
+        assert sum(np.frombuffer(c, np.int64).sum() for c in merged["counts"]) == 1000
+        repeated = {x for frame in _repeated(3)(iter([merged])) for x in frame["fingerprint"]}
+        assert repeated == {x for x in prints if (prints == x).sum() > 1}
