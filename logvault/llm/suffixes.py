@@ -163,27 +163,27 @@ def _local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"anchor": np.frombuffer(anchor, np.int64), "doc": np.frombuffer(doc, np.int64), "total": 0})
 
 
-def _sorted_runs(width: int, buckets: int, frequent: np.ndarray):
+def _sorted_runs(width: int, buckets: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found: dict[int, list] = {}
-            for doc, text, repeated in zip(batch["doc"], batch["text"], batch["anchors"]):
-                data = text.encode()
+            found: dict[tuple[bool, int], list] = {}
+            for doc, text, repeated, frequent in zip(batch["doc"], batch["text"], batch["anchors"], batch["frequent"]):
+                data, frequent = text.encode(), set(frequent)
                 lowest, _ = anchors(data, width)
                 new = np.r_[True, lowest[1:] != lowest[:-1]]
                 edges = np.r_[np.flatnonzero(new), len(lowest)]
                 values = lowest[edges[:-1]]
                 for i in np.flatnonzero(np.isin(values.view(np.int64), repeated)):
                     anchor = values[i]
-                    name, often = int(anchor).to_bytes(8, "big"), anchor.view(np.int64) in frequent
+                    name, often = int(anchor).to_bytes(8, "big"), int(anchor.view(np.int64)) in frequent
                     for start in range(edges[i], edges[i + 1], STRETCH):
                         end = min(start + STRETCH, edges[i + 1])
                         key = name + data[start:end - 1 + width]
                         # Stretches of very frequent anchors are dealt by their text: no task gets them all.
                         bucket = int.from_bytes(xxh3_128_digest(key)[:4], "big") if often else int(anchor)
-                        found.setdefault(bucket % buckets, []).append((key, doc, start))
+                        found.setdefault((often, bucket % buckets), []).append((key, doc, start))
             rows, gone = [], []
-            for bucket, stretches in found.items():
+            for (often, bucket), stretches in found.items():
                 stretches.sort()
                 kept = []
                 for x in stretches:
@@ -193,15 +193,15 @@ def _sorted_runs(width: int, buckets: int, frequent: np.ndarray):
                     else:
                         kept.append(x)
                 docs, starts = (np.array([x[k] for x in kept], np.int64).tobytes() for k in (1, 2))
-                rows.append((bucket, *front_code([x[0] for x in kept]), docs, starts))
+                rows.append((bucket, often, *front_code([x[0] for x in kept]), docs, starts))
             ends, docs, starts = (np.array([x[k] for x in gone], np.int64).tobytes() for k in range(3))
-            rows.append((-1, ends, b"", b"", docs, starts))
-            yield pd.DataFrame(rows, columns=["bucket", "same", "sizes", "rests", "docs", "starts"])
+            rows.append((-1, False, ends, b"", b"", docs, starts))
+            yield pd.DataFrame(rows, columns=["bucket", "often", "same", "sizes", "rests", "docs", "starts"])
     return run
 
 
-def _merged(width: int, frequent: np.ndarray):
-    """Repeats among a bucket's runs; first stretches of frequent anchors are passed on."""
+def _merged(width: int):
+    """Repeats among a bucket's runs, whose anchors are all frequent or all not; first stretches of frequent ones are passed on."""
     def run(parts: pd.DataFrame) -> pd.DataFrame:
         out: list[tuple] = []
         firsts: list[tuple[int, int, bytes]] = []
@@ -223,14 +223,15 @@ def _merged(width: int, frequent: np.ndarray):
         last, place = b"", (0, 0)
         columns = [parts[c] for c in ("same", "sizes", "rests", "docs", "starts")]
 
-        def settle(often: bool) -> None:
+        often = bool(parts["often"].iat[0])
+
+        def settle() -> None:
             """The stretch that ended is the first of its kind."""
             if often:
                 out.append(("open", *place, place[1] + len(last) - 8, last[8:]))
             else:
                 firsts.append((*place, last[8:]))
 
-        often = False
         for shared, key, doc, start in merge_runs([read_run(*x) for x in zip(*columns)]):
             if shared == len(key) == len(last):
                 place, later = sorted((place, (doc, start)))
@@ -238,13 +239,12 @@ def _merged(width: int, frequent: np.ndarray):
                     out.append(("gone", *later, later[1] + len(key) - 8, None))
                 continue
             if last:
-                settle(often)
+                settle()
             if key[:8] != last[:8]:
                 compare_strings()
-                often = int.from_bytes(key[:8], "big", signed=True) in frequent
             last, place = key, (doc, start)
         if last:
-            settle(often)
+            settle()
         compare_strings()
         return pd.DataFrame(out, columns=["kind", "doc", "start", "end", "text"])
     return run
@@ -314,18 +314,17 @@ def drop_repeated_strings(docs: DataFrame, width: int = 100, frequent_from: int
     found = "anchor long, doc long, total long"
     repeated = saved(listed.where("bucket >= 0").groupBy("bucket").applyInPandas(_repeated, found)
                      .unionByName(listed.where("bucket < 0").mapInPandas(_local, found)), "suffixes-repeated")
-    # An anchor that stands in over a 100,000th of all places is frequent; so there are 100,000 of them at most.
-    often = repeated.where(F.col("total") > max(frequent_from, total // 3_000_000)).select("anchor").distinct().toPandas()["anchor"]
-    frequent = frozenset(often.tolist())
+    often = saved(repeated.where(F.col("total") > frequent_from).select("anchor").distinct(), "suffixes-frequent")
     wanted = (repeated.join(placed.where("copy").select("doc"), "doc", "left_anti")
-              .groupBy("doc").agg(F.collect_set("anchor").alias("anchors")))
+              .join(often.withColumn("often", F.lit(True)), "anchor", "left")
+              .groupBy("doc").agg(F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("often"), F.col("anchor"))).alias("frequent")))
     searched = saved(texts.join(wanted, "doc"), "suffixes-searched")
-    runs = saved(searched.mapInPandas(_sorted_runs(width, buckets, frequent),
-                                      "bucket long, same binary, sizes binary, rests binary, docs binary, starts binary"), "suffixes-runs")
-    merged = saved(runs.where("bucket >= 0").groupBy("bucket").applyInPandas(_merged(width, frequent), GONE), "suffixes-merged")
+    runs = saved(searched.mapInPandas(_sorted_runs(width, buckets), "bucket long, often boolean, same binary, sizes binary, rests binary, "
+                                      "docs binary, starts binary"), "suffixes-runs")
+    merged = saved(runs.where("bucket >= 0").groupBy("bucket", "often").applyInPandas(_merged(width), GONE), "suffixes-merged")
     gone = merged.where("kind = 'gone'").select("doc", "start", "end").unionByName(
         runs.where("bucket < 0").mapInPandas(_unpack_gone, "doc long, start long, end long"))
-    if frequent:
+    if not often.isEmpty():
         strings = saved(merged.where("kind = 'open'").mapInPandas(_strings(width), "string binary, doc long, start long"), "suffixes-strings")
         first = strings.groupBy("string").agg(F.min(F.struct("doc", "start")).alias("first"))
         gone = gone.unionByName(strings.join(first, "string").where(F.struct("doc", "start") != F.col("first"))
