@@ -21,13 +21,14 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, rows_a_file: int = 0) -> DataFrame:
     """Write ``df`` to the cluster's shared working folder and read it back.
 
-    Later steps start from the files, so a lost executor costs them nothing.
+    Later steps start from the files, so a lost executor costs them nothing. Spark reads thousands of a file's rows at once;
+    where rows pack much data, ``rows_a_file`` keeps that within memory (0: no limit).
     """
     path = workspace(df.sparkSession, name)
-    df.write.parquet(path, compression="zstd")
+    df.write.option("maxRecordsPerFile", rows_a_file).parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

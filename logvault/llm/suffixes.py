@@ -309,8 +309,10 @@ def drop_repeated_strings(docs: DataFrame, width: int = 100, frequent_from: int
     buckets = max(8, -(-total // BUCKET_BYTES))
     placed = slim.join(heads.select("text_hash", "head"), "text_hash").withColumn("copy", F.col("doc") != F.col("head"))
     texts = rows.where(F.octet_length("text") >= width).select("doc", "text")
+    # A batch of documents makes a row for each bucket. Files hold about a quarter of that, however much a task reads.
+    rows_a_file = buckets // 4 + 1
     listed = saved(texts.mapInPandas(_list_anchors(width, buckets), "bucket long, anchors binary, docs binary, times binary"),
-                   "suffixes-anchors")
+                   "suffixes-anchors", rows_a_file)
     found = "anchor long, doc long, total long"
     repeated = saved(listed.where("bucket >= 0").groupBy("bucket").applyInPandas(_repeated, found)
                      .unionByName(listed.where("bucket < 0").mapInPandas(_local, found)), "suffixes-repeated")
@@ -320,7 +322,7 @@ def drop_repeated_strings(docs: DataFrame, width: int = 100, frequent_from: int
               .groupBy("doc").agg(F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("often"), F.col("anchor"))).alias("frequent")))
     searched = saved(texts.join(wanted, "doc"), "suffixes-searched")
     runs = saved(searched.mapInPandas(_sorted_runs(width, buckets), "bucket long, often boolean, same binary, sizes binary, rests binary, "
-                                      "docs binary, starts binary"), "suffixes-runs")
+                                      "docs binary, starts binary"), "suffixes-runs", rows_a_file)
     merged = saved(runs.where("bucket >= 0").groupBy("bucket", "often").applyInPandas(_merged(width), GONE), "suffixes-merged")
     gone = merged.where("kind = 'gone'").select("doc", "start", "end").unionByName(
         runs.where("bucket < 0").mapInPandas(_unpack_gone, "doc long, start long, end long"))

@@ -7,6 +7,7 @@ import random
 
 import brute
 from llm_tables import texts
+from logvault.llm import suffixes
 from logvault.llm.suffixes import drop_repeated_strings, front_code, merge_runs, read_run
 
 
@@ -39,6 +40,21 @@ def test_rows_that_share_an_id_or_have_none(spark):
     assert removed in ([(0, 0), (0, size), (1, 0), (1, 0), (1, size)], [(0, 0), (0, size), (1, 0), (1, size), (1, size)])
 
 
+def test_files_hold_few_packed_rows(spark, monkeypatch):
+    steps, save = {}, suffixes.saved
+
+    def keep(df, name, *limit):
+        steps[name] = save(df, name, *limit)
+        return steps[name]
+
+    monkeypatch.setattr(suffixes, "saved", keep)
+    text = "".join(str(random.Random(i).random()) for i in range(200))
+    drop_repeated_strings(spark.createDataFrame([(1, text), (2, text + "!")], "doc_id long, text string").coalesce(1)).collect()
+    for name in ("suffixes-anchors", "suffixes-runs"):
+        rows = [r["count"] for r in steps[name].groupBy("_metadata.file_path").count().collect()]
+        assert sum(rows) > 3 >= max(rows)
+
+
 def test_merge_of_front_coded_runs():
     rng = random.Random(6)
     for runs in (1, 2, 3, 7, 8):
