@@ -21,7 +21,8 @@ from logvault.llm.common import saved, table
 WINDOW, STRIDE = 32, 16
 PASSAGE_WORDS = 64
 SENT_AT_ONCE = 1 << 18  # bytes of a matrix in one row
-PASSAGE_WEIGHT = 50.0  # benchmark passages count so many times as much as the corpus when the space is fitted
+PASSAGE_WEIGHT = 50.0  # when the space is fitted, a benchmark passage counts as much as so many passages of documents
+CORPUS_DOCS = 1000  # and all documents together as much as so many average ones, at most
 SEPARATORS = bytes(32 if chr(c).isascii() and not chr(c).isalnum() else c for c in range(256))
 MATCH = "doc_id long, text_hash long, item_id long, at_word long, cosine double, common double"
 
@@ -98,41 +99,59 @@ class Space:
                 yield int(starts[i]), int(q), float(cosines[q])
 
 
-def _sketch(ids: dict[bytes, int], weights: np.ndarray, basis: np.ndarray, rows_each: int):
-    """Adds up A'A times ``basis`` over a task's passages, A having a TF-IDF row for each, and cuts the sum into parts."""
+def _image(weights: np.ndarray, basis: np.ndarray, rows_each: int):
+    """Adds up A'A times ``basis`` over a task's rows of word counts, A being their TF-IDF form, and cuts the sum into parts."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros_like(basis)
         for batch in batches:
-            for text, weight in zip(batch["text"], batch["weight"]):
-                row = np.array([ids.get(w, 0) for w in words_of(text)], np.int64)
-                for start in range(0, len(row), PASSAGE_WORDS):
-                    part = row[start:start + PASSAGE_WORDS]
-                    part = part[part > 0]
-                    if len(part):
-                        image = weight * weights[part] @ basis[part]
-                        np.add.at(total, part, weights[part][:, None] * image)
+            for counts in batch["total"]:
+                rows = np.frombuffer(counts, np.float32).reshape(-1, len(basis)) * weights
+                total += rows.T @ (rows @ basis)
         for part, start in enumerate(range(0, len(total), rows_each)):
             yield pd.DataFrame({"part": [part], "total": [total[start:start + rows_each].tobytes()]})
     return run
 
 
 def _added(parts: pd.DataFrame) -> pd.DataFrame:
-    total = np.sum([np.frombuffer(x, np.float32) for x in parts["total"]], axis=0)
+    kind = np.float64 if parts["part"].iloc[0] < 0 else np.float32
+    total = np.zeros(len(parts["total"].iloc[0]) // kind().nbytes, kind)
+    for part in parts["total"]:
+        total += np.frombuffer(part, kind)
     return pd.DataFrame({"part": parts["part"].iloc[:1], "total": [total.tobytes()]})
 
 
-def _frequencies(docs: DataFrame, ids: dict[bytes, int]) -> np.ndarray:
-    """In how many documents each listed word stands; the last entry counts all documents."""
+def _count_words(ids: dict[bytes, int], rows: int, rows_each: int):
+    """A task's part of ``corpus_counts``: rows in parts from 0, and in how many documents each word stands as part -1."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(len(ids) + 2, np.int64)
+        docs, total = np.zeros(len(ids) + 2), np.zeros((rows, len(ids) + 1), np.float32)
         for batch in batches:
-            for text in batch["text"]:
-                counts[[ids[w] for w in ids.keys() & set(words_of(text))]] += 1
-            counts[-1] += len(batch)
-        at = np.flatnonzero(counts)
-        yield pd.DataFrame({"id": at, "docs": counts[at]})
-    rows = docs.select("text").mapInPandas(run, "id long, docs long").groupBy("id").agg(F.sum("docs").alias("docs")).toPandas()
-    return np.bincount(rows["id"].astype(int), rows["docs"], len(ids) + 2)
+            for key, text in zip(batch["key"], batch["text"]):
+                row = np.array([ids.get(w, 0) for w in words_of(text)], np.int64)
+                at = np.flatnonzero(row)
+                if len(at):
+                    docs[np.unique(row[at])] += 1
+                    drawn = np.random.default_rng(key).integers(0, 2 * rows, len(row) // PASSAGE_WORDS + 1)[at // PASSAGE_WORDS]
+                    np.add.at(total, (drawn // 2, row[at]), (drawn % 2 * 2 - 1).astype(np.float32))
+            docs[-1] += len(batch)
+        yield pd.DataFrame({"part": [-1], "total": [docs.tobytes()]})
+        for part, start in enumerate(range(0, rows, rows_each)):
+            yield pd.DataFrame({"part": [part], "total": [total[start:start + rows_each].tobytes()]})
+    return run
+
+
+def corpus_counts(docs: DataFrame, ids: dict[bytes, int], rows: int) -> tuple[np.ndarray, DataFrame]:
+    """In how many documents each listed word stands, the last entry counting all documents; and the documents' passages
+    added up in ``rows`` rows of word counts, packed in ``total``.
+
+    Each passage of each document is added to a random row with a random sign. What different passages have in common then cancels
+    out on average, so for these few rows A'A is near that of a row for each passage.
+    """
+    key = F.xxhash64("doc_id", "text").bitwiseAND((1 << 63) - 1).alias("key")
+    each = max(1, SENT_AT_ONCE // (4 * (len(ids) + 1)))
+    counted = saved(docs.select(key, "text").mapInPandas(_count_words(ids, rows, each), "part int, total binary")
+                    .groupBy("part").applyInPandas(_added, "part int, total binary"), "leaks-counts", 64)
+    frequencies = counted.where("part < 0").first()
+    return (np.frombuffer(frequencies["total"], np.float64) if frequencies else np.zeros(len(ids) + 2)), counted.where("part >= 0")
 
 
 def blocks_of(benchmark: DataFrame, min_words: int, most_items: int, most_passages: int) -> Iterator[list[tuple[int, list[bytes]]]]:
@@ -158,29 +177,34 @@ def blocks_of(benchmark: DataFrame, min_words: int, most_items: int, most_passag
         yield block
 
 
-def fit_space(docs: DataFrame, sample: DataFrame, block: list[tuple[int, list[bytes]]], rank: int) -> Space:
-    """The space of a block of benchmark passages."""
+def fit_space(docs: DataFrame, block: list[tuple[int, list[bytes]]], rank: int, corpus_rows: int) -> Space:
+    """The space of a block of benchmark passages, fitted on them and on all documents."""
     items, passages = [item for item, _ in block], [passage for _, passage in block]
     ids = {w: i for i, w in enumerate(sorted({w for p in passages for w in p}), 1)}
-    frequencies = _frequencies(docs, ids)
+    frequencies, counts = corpus_counts(docs, ids, corpus_rows)
     weights = np.log((frequencies[-1] + 1) / (frequencies[:-1] + 1)) + 0.1
     weights[0] = np.median(weights[1:])
     weights = weights.astype(np.float32)
     rank = min(rank, len(ids), 2 * len(passages))
     basis = np.random.default_rng(7).standard_normal((len(ids) + 1, rank), np.float32)
     basis[0] = 0
-    texts = saved(sample.select("text", F.lit(1.0).alias("weight")).unionByName(docs.sparkSession.createDataFrame(
-        [(b" ".join(p).decode(), PASSAGE_WEIGHT) for p in passages], "text string, weight double")).coalesce(8), "leaks-fit")
+    share = min(1.0, CORPUS_DOCS / max(1.0, frequencies[-1]))
+    scaled = (weights * np.sqrt(share)).astype(np.float32)
+    scaled[0] = 0
+    rows = [np.array([ids[w] for w in passage]) for passage in passages]
     for _ in range(3):
         basis, _ = np.linalg.qr(basis)
         # The tasks' sums are added up on the executors; one matrix comes back, in parts small enough for a task's result.
-        parts = (texts.mapInPandas(_sketch(ids, weights, basis, max(1, SENT_AT_ONCE // (4 * rank))), "part int, total binary")
+        parts = (counts.coalesce(8).mapInPandas(_image(scaled, basis, max(1, SENT_AT_ONCE // (4 * rank))), "part int, total binary")
                  .groupBy("part").applyInPandas(_added, "part int, total binary").orderBy("part"))
-        basis = np.frombuffer(b"".join(p["total"] for p in parts.toLocalIterator()), np.float32).reshape(basis.shape)
+        image = b"".join(p["total"] for p in parts.toLocalIterator())
+        total = np.frombuffer(image, np.float32).reshape(basis.shape).copy() if image else np.zeros_like(basis)
+        for row in rows:
+            np.add.at(total, row, weights[row][:, None] * (PASSAGE_WEIGHT * weights[row] @ basis[row]))
+        basis = total
     directions, _ = np.linalg.qr(basis)
     queries = []
-    for passage in passages:
-        row = np.array([ids[w] for w in passage])
+    for row in rows:
         queries.append(weights[row] @ directions[row] / np.sqrt((weights[row] ** 2).sum()))
     queries = np.array(queries)
     reach = weights * np.maximum((directions @ queries.T).max(axis=1), 0)
@@ -188,7 +212,7 @@ def fit_space(docs: DataFrame, sample: DataFrame, block: list[tuple[int, list[by
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 512, min_cosine: float = 0.35, min_common: float = 0.8,
-               min_reworded: float = 0.6, min_words: int = 8, fit_docs: int = 1000, block_items: int = 400) -> DataFrame:
+               min_reworded: float = 0.6, min_words: int = 8, corpus_rows: int = 1000, block_items: int = 400) -> DataFrame:
     """Benchmark items (``item_id``, ``text``) that stand in documents.
 
     Returns for each document and item the best match: ``doc_id``, ``text_hash``, ``item_id``, ``at_word`` (where the window
@@ -196,14 +220,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 512, min_cosin
     ``min_common`` of them, or ``min_reworded`` if as much as ``min_common`` of the passage's last quarter is there.
     Long items are compared in passages of 64 words. Items with fewer than ``min_words`` words
     match where all their words stand in a row. Items without words and documents without text match nothing. A repeated row is searched like any other,
-    but has one match with an item that is searched in several blocks. Word counts come from all documents; the
-    space is fitted on the items and ``fit_docs`` documents chosen by hash. At most ``block_items`` items are searched at a time, and
-    at most ``rank`` passages, so that the space has a direction for each.
+    but has one match with an item that is searched in several blocks. Word counts come from all documents, and the space is fitted
+    on the items and all documents, whose passages are added up in ``corpus_rows`` rows. At most ``block_items`` items are searched
+    at a time, and at most ``rank`` passages, so that the space has a direction for each.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text").where("text IS NOT NULL")
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_docs).distinct()
-    sample = docs.join(chosen, "doc_id", "left_semi")
     found = None
     keyed = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
     seen, divided = set(), set()
@@ -213,7 +235,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 512, min_cosin
         seen |= items
         long = [(item, passage) for item, passage in block if len(passage) >= min_words]
         short = short_items([(item, passage) for item, passage in block if len(passage) < min_words])
-        shared = spark.sparkContext.broadcast((fit_space(docs, sample, long, rank) if long else None, short))
+        shared = spark.sparkContext.broadcast((fit_space(docs, long, rank, corpus_rows) if long else None, short))
 
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             space, short = shared.value

@@ -6,12 +6,14 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from llm_tables import texts
 from logvault.llm.fluency import score_fluency
-from logvault.llm.leaks import common_words, find_leaks
+from logvault.llm.leaks import common_words, corpus_counts, find_leaks
 from logvault.llm.toxicity import score_toxicity
 
 
@@ -94,6 +96,14 @@ def test_leaks(spark, odd_docs, no_docs):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_every_document_counts_when_the_space_is_fitted(spark):
+    docs = spark.range(0, 3000, 1, 4).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), "id", F.lit(" other")).alias("text"))
+    standing, counts = corpus_counts(docs, {f"w{i}".encode(): i + 1 for i in range(3000)}, 50)
+    rows = np.concatenate([np.frombuffer(r["total"], np.float32).reshape(-1, 3001) for r in counts.collect()])
+    assert rows.shape == (50, 3001) and (np.square(rows).sum(axis=0) == [0] + [1] * 3000).all()
+    assert standing.tolist() == [0] + [1] * 3000 + [3000]
+
+
 def test_leaks_of_more_passages_than_directions(spark):
     rng = random.Random(4)  # made-up texts
     items = [" ".join(f"q{rng.randrange(9000)}" for _ in range(rng.randrange(150, 301))) for _ in range(100)]
