@@ -21,8 +21,10 @@ from logvault.llm.common import saved, table
 WINDOW, STRIDE = 32, 16
 PASSAGE_WORDS = 64
 SENT_AT_ONCE = 1 << 18  # bytes of a matrix in one row
+PAIRED_AT_ONCE = 1 << 20  # words whose pairs are counted together
+BLOCK_WORDS = 4096  # different words of the passages searched at a time; every task counts their pairs in one matrix
 PASSAGE_WEIGHT = 50.0  # when the space is fitted, a benchmark passage counts as much as so many passages of documents
-CORPUS_DOCS = 1000  # and all documents together as much as so many average ones, at most
+CORPUS_WEIGHT = 1000.0  # and all documents together as much as so many average ones, at most
 SEPARATORS = bytes(32 if chr(c).isascii() and not chr(c).isalnum() else c for c in range(256))
 MATCH = "doc_id long, text_hash long, item_id long, at_word long, cosine double, common double"
 
@@ -77,8 +79,7 @@ class Space:
     passages: list[list[bytes]]
     ids: dict[bytes, int]  # 0 is every word that no passage has
     weights: np.ndarray  # inverse document frequency by id
-    directions: np.ndarray  # by id
-    queries: np.ndarray
+    products: np.ndarray  # by id and passage: of a word, as the space shows it, with the passage
     reach: np.ndarray  # by id: the most that a word adds to its window's product with any passage
 
     def near(self, ids: np.ndarray, min_cosine: float) -> Iterator[tuple[int, int, float]]:
@@ -94,64 +95,96 @@ class Space:
             words, times = np.unique(window[window > 0], return_counts=True)
             vector = times * self.weights[words]
             rest = np.count_nonzero(window == 0) * self.weights[0] ** 2
-            cosines = self.queries @ (vector @ self.directions[words]) / np.sqrt((vector ** 2).sum() + rest)
+            cosines = vector @ self.products[words] / np.sqrt((vector ** 2).sum() + rest)
             for q in np.flatnonzero(cosines >= min_cosine):
                 yield int(starts[i]), int(q), float(cosines[q])
 
 
 def _image(weights: np.ndarray, basis: np.ndarray, rows_each: int):
-    """Adds up A'A times ``basis`` over a task's rows of word counts, A being their TF-IDF form, and cuts the sum into parts."""
+    """Rows of A'A times ``basis``, from the same rows of ``corpus_counts``. A are all passages' word counts in TF-IDF form."""
+    weighted = weights[:, None] * basis
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros_like(basis)
         for batch in batches:
-            for counts in batch["total"]:
-                rows = np.frombuffer(counts, np.float32).reshape(-1, len(basis)) * weights
-                total += rows.T @ (rows @ basis)
-        for part, start in enumerate(range(0, len(total), rows_each)):
-            yield pd.DataFrame({"part": [part], "total": [total[start:start + rows_each].tobytes()]})
+            for part, counts in zip(batch["part"], batch["total"]):
+                rows = np.frombuffer(counts, np.int64).reshape(-1, len(basis)).astype(np.float32)
+                image = weights[part * rows_each:][:len(rows), None] * (rows @ weighted)
+                yield pd.DataFrame({"part": [part], "total": [image.astype(np.float32).tobytes()]})
     return run
 
 
 def _added(parts: pd.DataFrame) -> pd.DataFrame:
-    kind = np.float64 if parts["part"].iloc[0] < 0 else np.float32
-    total = np.zeros(len(parts["total"].iloc[0]) // kind().nbytes, kind)
+    total = np.zeros(len(parts["total"].iloc[0]) // 4, np.int64)
     for part in parts["total"]:
-        total += np.frombuffer(part, kind)
+        total += np.frombuffer(part, np.uint32)
     return pd.DataFrame({"part": parts["part"].iloc[:1], "total": [total.tobytes()]})
 
 
-def _count_words(ids: dict[bytes, int], rows: int, rows_each: int):
+def _add_pairs(pairs: np.ndarray, words: np.ndarray, passages: np.ndarray) -> None:
+    """Count each two places of a passage once, in the row of the later word and the column of the earlier one."""
+    for apart in range(1, PASSAGE_WORDS):
+        first = np.flatnonzero(passages[apart:] == passages[:-apart])
+        if not len(first):
+            break
+        np.add.at(pairs.reshape(-1), words[first + apart] * len(pairs) + words[first], np.uint32(1))
+
+
+def _count_words(ids: dict[bytes, int], rows_each: int):
     """A task's part of ``corpus_counts``: rows in parts from 0, and in how many documents each word stands as part -1."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        docs, total = np.zeros(len(ids) + 2), np.zeros((rows, len(ids) + 1), np.float32)
+        docs, alone = np.zeros(len(ids) + 2, np.uint32), np.zeros(len(ids) + 1, np.int64)
+        pairs = np.zeros((len(ids) + 1, len(ids) + 1), np.uint32)
+        words, passages, waiting, before = [], [], 0, 0
         for batch in batches:
-            for key, text in zip(batch["key"], batch["text"]):
+            for text in batch["text"]:
                 row = np.array([ids.get(w, 0) for w in words_of(text)], np.int64)
                 at = np.flatnonzero(row)
                 if len(at):
                     docs[np.unique(row[at])] += 1
-                    drawn = np.random.default_rng(key).integers(0, 2 * rows, len(row) // PASSAGE_WORDS + 1)[at // PASSAGE_WORDS]
-                    np.add.at(total, (drawn // 2, row[at]), (drawn % 2 * 2 - 1).astype(np.float32))
+                    words.append(row[at])
+                    passages.append(at // PASSAGE_WORDS + before)
+                    waiting, before = waiting + len(at), before + len(row) // PASSAGE_WORDS + 1
+                if waiting >= PAIRED_AT_ONCE:
+                    alone += np.bincount(np.concatenate(words), minlength=len(alone))
+                    _add_pairs(pairs, np.concatenate(words), np.concatenate(passages))
+                    words, passages, waiting = [], [], 0
             docs[-1] += len(batch)
+        if waiting:
+            alone += np.bincount(np.concatenate(words), minlength=len(alone))
+            _add_pairs(pairs, np.concatenate(words), np.concatenate(passages))
         yield pd.DataFrame({"part": [-1], "total": [docs.tobytes()]})
-        for part, start in enumerate(range(0, rows, rows_each)):
-            yield pd.DataFrame({"part": [part], "total": [total[start:start + rows_each].tobytes()]})
+        for part, start in enumerate(range(0, len(pairs), rows_each)):
+            rows = pairs[start:start + rows_each] + pairs[:, start:start + rows_each].T
+            each = np.arange(len(rows))
+            rows[each, start + each] += alone[start:start + rows_each].astype(np.uint32)
+            yield pd.DataFrame({"part": [part], "total": [rows.tobytes()]})
     return run
 
 
-def corpus_counts(docs: DataFrame, ids: dict[bytes, int], rows: int) -> tuple[np.ndarray, DataFrame]:
-    """In how many documents each listed word stands, the last entry counting all documents; and the documents' passages
-    added up in ``rows`` rows of word counts, packed in ``total``.
+def corpus_counts(docs: DataFrame, ids: dict[bytes, int]) -> tuple[np.ndarray, DataFrame]:
+    """In how many documents each listed word stands, the last entry counting all documents; and how often each two listed words
+    stand in one passage, over every passage of every document.
 
-    Each passage of each document is added to a random row with a random sign. What different passages have in common then cancels
-    out on average, so for these few rows A'A is near that of a row for each passage.
+    The second is C'C, C having a row of word counts for each passage; its rows are packed in ``total``, in the order of ``part``.
     """
-    key = F.xxhash64("doc_id", "text").bitwiseAND((1 << 63) - 1).alias("key")
-    each = max(1, SENT_AT_ONCE // (4 * (len(ids) + 1)))
-    counted = saved(docs.select(key, "text").mapInPandas(_count_words(ids, rows, each), "part int, total binary")
+    counted = saved(docs.select("text").mapInPandas(_count_words(ids, _rows_each(ids)), "part int, total binary")
                     .groupBy("part").applyInPandas(_added, "part int, total binary"), "leaks-counts", 64)
     frequencies = counted.where("part < 0").first()
-    return (np.frombuffer(frequencies["total"], np.float64) if frequencies else np.zeros(len(ids) + 2)), counted.where("part >= 0")
+    return (np.frombuffer(frequencies["total"], np.int64) if frequencies else np.zeros(len(ids) + 2)), counted.where("part >= 0")
+
+
+def _rows_each(ids: dict[bytes, int]) -> int:
+    return max(1, SENT_AT_ONCE // (4 * (len(ids) + 1)))
+
+
+def _fitting(block: list[tuple[int, list[bytes]]], most_passages: int) -> int:
+    """How many of the first passages can be searched together."""
+    words: set[bytes] = set()
+    for n, (_, passage) in enumerate(block):
+        words.update(passage)
+        if n == most_passages or n and len(words) > BLOCK_WORDS:
+            return n
+    return len(block)
 
 
 def blocks_of(benchmark: DataFrame, min_words: int, most_items: int, most_passages: int) -> Iterator[list[tuple[int, list[bytes]]]]:
@@ -166,37 +199,36 @@ def blocks_of(benchmark: DataFrame, min_words: int, most_items: int, most_passag
         if len(parts) > 1 and len(parts[-1]) < min_words:
             parts[-1] = words[-PASSAGE_WORDS:]
         new = [(item, part) for part in parts]
-        if block and (items == most_items or len(block) + len(new) > most_passages):
+        if block and (items == most_items or _fitting(block + new, most_passages) < len(block) + len(new)):
             yield block
             block, items = [], 0
         block, items = block + new, items + 1
-        while len(block) > most_passages:
-            yield block[:most_passages]
-            block, items = block[most_passages:], 1
+        while (fitting := _fitting(block, most_passages)) < len(block):
+            yield block[:fitting]
+            block, items = block[fitting:], 1
     if block:
         yield block
 
 
-def fit_space(docs: DataFrame, block: list[tuple[int, list[bytes]]], rank: int, corpus_rows: int) -> Space:
+def fit_space(docs: DataFrame, block: list[tuple[int, list[bytes]]], rank: int) -> Space:
     """The space of a block of benchmark passages, fitted on them and on all documents."""
     items, passages = [item for item, _ in block], [passage for _, passage in block]
     ids = {w: i for i, w in enumerate(sorted({w for p in passages for w in p}), 1)}
-    frequencies, counts = corpus_counts(docs, ids, corpus_rows)
+    frequencies, counts = corpus_counts(docs, ids)
     weights = np.log((frequencies[-1] + 1) / (frequencies[:-1] + 1)) + 0.1
     weights[0] = np.median(weights[1:])
     weights = weights.astype(np.float32)
     rank = min(rank, len(ids), 2 * len(passages))
     basis = np.random.default_rng(7).standard_normal((len(ids) + 1, rank), np.float32)
     basis[0] = 0
-    share = min(1.0, CORPUS_DOCS / max(1.0, frequencies[-1]))
+    share = min(1.0, CORPUS_WEIGHT / max(1.0, frequencies[-1]))
     scaled = (weights * np.sqrt(share)).astype(np.float32)
     scaled[0] = 0
     rows = [np.array([ids[w] for w in passage]) for passage in passages]
     for _ in range(3):
         basis, _ = np.linalg.qr(basis)
-        # The tasks' sums are added up on the executors; one matrix comes back, in parts small enough for a task's result.
-        parts = (counts.coalesce(8).mapInPandas(_image(scaled, basis, max(1, SENT_AT_ONCE // (4 * rank))), "part int, total binary")
-                 .groupBy("part").applyInPandas(_added, "part int, total binary").orderBy("part"))
+        # One matrix comes back, in parts small enough for a task's result.
+        parts = counts.coalesce(8).mapInPandas(_image(scaled, basis, _rows_each(ids)), "part int, total binary").orderBy("part")
         image = b"".join(p["total"] for p in parts.toLocalIterator())
         total = np.frombuffer(image, np.float32).reshape(basis.shape).copy() if image else np.zeros_like(basis)
         for row in rows:
@@ -206,13 +238,13 @@ def fit_space(docs: DataFrame, block: list[tuple[int, list[bytes]]], rank: int,
     queries = []
     for row in rows:
         queries.append(weights[row] @ directions[row] / np.sqrt((weights[row] ** 2).sum()))
-    queries = np.array(queries)
-    reach = weights * np.maximum((directions @ queries.T).max(axis=1), 0)
-    return Space(items, passages, ids, weights, directions, queries, reach)
+    products = directions @ np.array(queries).T
+    reach = weights * np.maximum(products.max(axis=1), 0)
+    return Space(items, passages, ids, weights, products, reach)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 512, min_cosine: float = 0.35, min_common: float = 0.8,
-               min_reworded: float = 0.6, min_words: int = 8, corpus_rows: int = 1000, block_items: int = 400) -> DataFrame:
+               min_reworded: float = 0.6, min_words: int = 8, block_items: int = 400) -> DataFrame:
     """Benchmark items (``item_id``, ``text``) that stand in documents.
 
     Returns for each document and item the best match: ``doc_id``, ``text_hash``, ``item_id``, ``at_word`` (where the window
@@ -221,7 +253,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 512, min_cosin
     Long items are compared in passages of 64 words. Items with fewer than ``min_words`` words
     match where all their words stand in a row. Items without words and documents without text match nothing. A repeated row is searched like any other,
     but has one match with an item that is searched in several blocks. Word counts come from all documents, and the space is fitted
-    on the items and all documents, whose passages are added up in ``corpus_rows`` rows. At most ``block_items`` items are searched
+    on the items and every passage of all documents. At most ``block_items`` items are searched
     at a time, and at most ``rank`` passages, so that the space has a direction for each.
     """
     spark = docs.sparkSession
@@ -235,7 +267,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 512, min_cosin
         seen |= items
         long = [(item, passage) for item, passage in block if len(passage) >= min_words]
         short = short_items([(item, passage) for item, passage in block if len(passage) < min_words])
-        shared = spark.sparkContext.broadcast((fit_space(docs, long, rank, corpus_rows) if long else None, short))
+        shared = spark.sparkContext.broadcast((fit_space(docs, long, rank) if long else None, short))
 
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             space, short = shared.value

@@ -98,12 +98,27 @@ def test_leaks(spark, odd_docs, no_docs):
 
 def test_every_document_counts_when_the_space_is_fitted(spark):
     docs = spark.range(0, 3000, 1, 4).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), "id", F.lit(" other")).alias("text"))
-    standing, counts = corpus_counts(docs, {f"w{i}".encode(): i + 1 for i in range(3000)}, 50)
-    rows = np.concatenate([np.frombuffer(r["total"], np.float32).reshape(-1, 3001) for r in counts.collect()])
-    assert rows.shape == (50, 3001) and (np.square(rows).sum(axis=0) == [0] + [1] * 3000).all()
+    standing, counts = corpus_counts(docs, {f"w{i}".encode(): i + 1 for i in range(3000)})
+    rows = np.concatenate([np.frombuffer(r["total"], np.int64).reshape(-1, 3001) for r in counts.orderBy("part").collect()])
+    assert (rows == np.diag([0] + [1] * 3000)).all()
     assert standing.tolist() == [0] + [1] * 3000 + [3000]
 
 
+def test_words_of_every_passage_are_counted_in_pairs(spark):
+    rng = random.Random(6)  # made-up texts
+    rows = [(i, " ".join(f"w{rng.randrange(40)}" for _ in range(rng.randrange(200)))) for i in range(60)] + [(60, None), (61, "")]
+    ids = {f"w{i}".encode(): i + 1 for i in range(30)}
+    want = np.zeros((31, 31), np.int64)
+    for _, text in rows:
+        words = [ids.get(w.encode(), 0) for w in (text or "").split()]
+        for start in range(0, len(words), 64):
+            row = np.bincount(words[start:start + 64], minlength=31)
+            row[0] = 0
+            want += np.outer(row, row)
+    _, counts = corpus_counts(spark.createDataFrame(rows, "doc_id long, text string"), ids)
+    assert (np.concatenate([np.frombuffer(r["total"], np.int64).reshape(-1, 31) for r in counts.orderBy("part").collect()]) == want).all()
+
+
 def test_leaks_of_more_passages_than_directions(spark):
     rng = random.Random(4)  # made-up texts
     items = [" ".join(f"q{rng.randrange(9000)}" for _ in range(rng.randrange(150, 301))) for _ in range(100)]
